@@ -156,3 +156,60 @@ def approx_distinct_reviews(spark: SparkSession, tables_dir: str, rsd: float = 0
         F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("id", rsd).alias("_est")
     )
     return per_day.select("product", "day", "messages", F.least("_est", "messages").alias("distinct_ids"))
+
+
+# Reference SQL (DuckDB) for decoding: one row per message that is a JSON object
+# with only known keys, each once, integer id and timestamp, a catalog product,
+# an exact sentiment and a string body.
+DECODED_REVIEWS_SQL = r"""
+WITH msgs AS (
+  SELECT msg_partition, msg_offset, any_value(msg_time) AS msg_time, any_value(msg_value) AS msg_value
+  FROM review_messages GROUP BY msg_partition, msg_offset),
+parsed AS (
+  SELECT *, CASE WHEN json_valid(msg_value) THEN CAST(msg_value AS JSON) END AS j FROM msgs),
+typed AS (
+  SELECT *, json_type(j) AS jt, json_keys(j) AS ks,
+    json_type(j, '$.id') AS id_t, json_type(j, '$.timestamp') AS ts_t,
+    json_type(j, '$.product') AS pr_t, json_type(j, '$.sentiment') AS se_t,
+    json_type(j, '$.body') AS bo_t, json_type(j, '$.reviewerReputation') AS re_t,
+    json_type(j, '$.verifiedPurchase') AS ve_t,
+    TRY_CAST(json_extract(j, '$.id') AS BIGINT) AS id_v,
+    TRY_CAST(json_extract(j, '$.timestamp') AS BIGINT) AS ts_v,
+    TRY_CAST(json_extract(j, '$.reviewerReputation') AS INTEGER) AS re_v
+  FROM parsed),
+checked AS (
+  SELECT *,
+    jt = 'OBJECT'
+    AND len(ks) = len(list_distinct(ks))
+    AND len(list_filter(ks, lambda k: k NOT IN ('id', 'product', 'sentiment', 'body',
+                                           'reviewerReputation', 'verifiedPurchase', 'timestamp'))) = 0
+    AND id_t IN ('BIGINT', 'UBIGINT') AND id_v IS NOT NULL
+    AND ts_t IN ('BIGINT', 'UBIGINT') AND ts_v IS NOT NULL
+    AND pr_t = 'VARCHAR'
+    AND json_extract_string(j, '$.product') IN (SELECT product_code FROM product_catalog)
+    AND se_t = 'VARCHAR'
+    AND json_extract_string(j, '$.sentiment') IN ('POSITIVE', 'NEUTRAL', 'NEGATIVE')
+    AND bo_t = 'VARCHAR'
+    AND (re_t IS NULL OR re_t = 'NULL' OR (re_t IN ('BIGINT', 'UBIGINT') AND re_v IS NOT NULL))
+    AND (ve_t IS NULL OR ve_t IN ('NULL', 'BOOLEAN')) AS ok
+  FROM typed)
+SELECT msg_partition, msg_offset, msg_time,
+       id_v AS id,
+       json_extract_string(j, '$.product') AS product,
+       json_extract_string(j, '$.sentiment') AS sentiment,
+       json_extract_string(j, '$.body') AS body,
+       COALESCE(re_v, 0) AS reviewer_reputation,
+       COALESCE(TRY_CAST(json_extract(j, '$.verifiedPurchase') AS BOOLEAN), false) AS verified_purchase,
+       epoch_ms(ts_v) AS timestamp
+FROM checked WHERE ok
+"""
+
+# Reference SQL (DuckDB): messages that do not decode (reason wording aside).
+REJECTED_MESSAGES_SQL = f"""
+WITH decoded AS ({DECODED_REVIEWS_SQL}),
+msgs AS (
+  SELECT msg_partition, msg_offset, any_value(msg_time) AS msg_time, any_value(msg_value) AS msg_value
+  FROM review_messages GROUP BY msg_partition, msg_offset)
+SELECT m.msg_partition, m.msg_offset, m.msg_time, m.msg_value
+FROM msgs m ANTI JOIN decoded d USING (msg_partition, msg_offset)
+"""

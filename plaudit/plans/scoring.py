@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plaudit.operators import reports, scoring
 from plaudit.plans import inputs
-from plaudit.plans.ingest import merged_reviews
+from plaudit.plans.ingest import DECODED_REVIEWS_SQL, merged_reviews
 from plaudit.session import fresh_folder
 from plaudit.sources import stores
 
@@ -169,3 +169,91 @@ def sentiment_score_calibration(spark: SparkSession, tables_dir: str) -> DataFra
     )
     total = F.sum("reviews").over(Window.partitionBy("sentiment"))
     return counts.select("sentiment", "band", "reviews", (F.col("reviews") / total).alias("share"))
+
+
+def _floor_div_sql(x: str, y: str) -> str:
+    """DuckDB text for ``floor(x / y)`` on HUGEINT with ``y > 0``."""
+    return f"((({x}) - ((({x}) % ({y})) + ({y})) % ({y})) // ({y}))"
+
+
+def round2_ratio_sql(num: str, den: str) -> str:
+    """DuckDB text for ``round2(num / den)`` on integers, exact; null when ``den`` is 0."""
+    n = f"(CASE WHEN ({den}) < 0 THEN -CAST({num} AS HUGEINT) ELSE CAST({num} AS HUGEINT) END)"
+    d = f"abs(CAST({den} AS HUGEINT))"
+    k = _floor_div_sql(f"200 * {n} + {d}", f"2 * {d}")
+    return f"(CASE WHEN ({den}) = 0 THEN NULL ELSE CAST({k} AS DOUBLE) / 100 END)"
+
+
+# Reference SQL (DuckDB): items of usable recorded answers.
+PARSED_ITEMS_SQL = r"""
+WITH a AS (
+  SELECT answer_id, window_start, answered_at,
+         CASE WHEN json_valid(envelope) THEN CAST(envelope AS JSON) END AS env
+  FROM scoring_answers),
+t AS (
+  SELECT *, CASE WHEN json_type(env) = 'OBJECT' AND json_type(env, '$.content') = 'ARRAY'
+                  AND json_type(env, '$.content[0].text') = 'VARCHAR'
+             THEN json_extract_string(env, '$.content[0].text') END AS txt
+  FROM a),
+arr AS (
+  SELECT answer_id, window_start, answered_at,
+         CASE WHEN json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'ARRAY'
+              THEN json_extract(CAST(txt AS JSON), '$[*]') END AS items
+  FROM t),
+exploded AS (
+  SELECT answer_id, window_start, answered_at,
+         unnest(items) AS item, generate_subscripts(items, 1) - 1 AS item_pos
+  FROM arr WHERE items IS NOT NULL),
+checked AS (
+  SELECT *,
+    json_type(item) = 'OBJECT'
+    AND list_sort(json_keys(item)) = ['id', 'product', 'sentimentScore']
+    AND json_type(item, '$.id') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(json_extract(item, '$.id') AS BIGINT) IS NOT NULL
+    AND json_type(item, '$.product') = 'VARCHAR'
+    AND json_extract_string(item, '$.product') IN (SELECT product_code FROM product_catalog)
+    AND json_type(item, '$.sentimentScore') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(json_extract(item, '$.sentimentScore') AS INTEGER) IS NOT NULL AS ok
+  FROM exploded),
+usable AS (SELECT answer_id FROM checked GROUP BY answer_id HAVING bool_and(COALESCE(ok, false)))
+SELECT c.answer_id, c.window_start, c.answered_at, CAST(c.item_pos AS INTEGER) AS item_pos,
+       TRY_CAST(json_extract(c.item, '$.id') AS BIGINT) AS id,
+       json_extract_string(c.item, '$.product') AS product,
+       TRY_CAST(json_extract(c.item, '$.sentimentScore') AS INTEGER) AS sentiment_score
+FROM checked c SEMI JOIN usable u USING (answer_id)
+"""
+
+# Reference SQL (DuckDB): every parsed item joined to the first message of its
+# window with its id, with the credibility weight.
+JOINED_ITEMS_SQL = f"""
+WITH decoded AS ({DECODED_REVIEWS_SQL}),
+firsts AS (
+  SELECT to_timestamp(CAST(floor(epoch_ms(msg_time) / 30000) AS BIGINT) * 30) AS window_start,
+         id, body, timestamp, product AS declared_product, sentiment AS declared_sentiment,
+         CAST(floor((CASE WHEN verified_purchase THEN 1.5 ELSE 0.5 END)
+                    * (1 + 0.1 * CAST(reviewer_reputation AS DECIMAL(18, 0))) * 100 + 0.5) AS BIGINT) AS weight_cents,
+         row_number() OVER (PARTITION BY to_timestamp(CAST(floor(epoch_ms(msg_time) / 30000) AS BIGINT) * 30), id
+                            ORDER BY msg_time, msg_partition, msg_offset) AS rn
+  FROM decoded),
+items AS ({PARSED_ITEMS_SQL})
+SELECT i.answer_id, i.window_start, i.answered_at, i.item_pos, i.id, i.product, i.sentiment_score,
+       f.id IS NOT NULL AS matched, f.body, f.timestamp,
+       CASE WHEN f.id IS NULL THEN 1.0 ELSE CAST(f.weight_cents AS DOUBLE) / 100 END AS weight,
+       COALESCE(f.weight_cents, 100) AS weight_cents,
+       f.declared_product, f.declared_sentiment
+FROM items i LEFT JOIN (SELECT * FROM firsts WHERE rn = 1) f
+  ON f.window_start = i.window_start AND f.id = i.id
+"""
+
+# Reference SQL (DuckDB): the analysed log.
+ANALYSED_LOG_SQL = f"""
+SELECT window_start, answered_at, answer_id, item_pos, id, product, sentiment_score, body, timestamp, weight
+FROM ({JOINED_ITEMS_SQL}) WHERE matched
+"""
+
+# Reference SQL (DuckDB): the stored analysis table, last analysed row per id.
+STORED_ANALYSIS_SQL = f"""
+SELECT id, product, sentiment_score, body, weight, timestamp
+FROM ({JOINED_ITEMS_SQL}) WHERE matched
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY window_start DESC, answer_id DESC, item_pos DESC) = 1
+"""
