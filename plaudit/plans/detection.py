@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plaudit.operators import drops, ranking, reports, summaries
 from plaudit.operators.keywords import KeywordSummaryModel
 from plaudit.plans import inputs
+from plaudit.plans.scoring import JOINED_ITEMS_SQL, round2_ratio_sql
 from plaudit.session import fresh_folder
 from plaudit.settings import DetectorSettings
 from plaudit.sources import stores
@@ -161,3 +162,42 @@ def drop_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_annotations(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:
     return reports.alert_annotations(merged_alerts(spark, tables_dir), products)
+
+
+# Reference SQL (DuckDB): running per-product scores in processing order.
+RUNNING_SCORES_SQL = f"""
+WITH a AS (SELECT * FROM ({JOINED_ITEMS_SQL}) WHERE matched),
+r AS (
+  SELECT product, timestamp,
+         count(*) OVER w AS total_reviews,
+         sum(sentiment_score) OVER w AS sum_score,
+         sum(weight_cents) OVER w AS sum_cents,
+         sum(CAST(sentiment_score AS HUGEINT) * weight_cents) OVER w AS sum_sc
+  FROM a
+  WINDOW w AS (PARTITION BY product ORDER BY window_start, answer_id, item_pos
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT product, CAST(total_reviews AS BIGINT) AS total_reviews, CAST(sum_score AS BIGINT) AS sum_score,
+       CAST(sum_cents AS DOUBLE) / 100 AS sum_weight,
+       {round2_ratio_sql("sum_score", "total_reviews")} AS average_score,
+       {round2_ratio_sql("sum_sc", "sum_cents")} AS smart_weighted_score,
+       timestamp
+FROM r
+"""
+
+# Reference SQL (DuckDB): the leaderboard from each product's latest snapshots.
+LEADERBOARD_SQL = f"""
+WITH r AS ({RUNNING_SCORES_SQL})
+SELECT product, total_reviews,
+       CAST(round(CAST(average_score AS DECIMAL(18, 6)), 1) AS DOUBLE) AS average_score,
+       CAST(round(CAST(smart_weighted_score AS DECIMAL(18, 6)), 1) AS DOUBLE) AS smart_weighted_score,
+       sum_score,
+       CAST(round(CAST(sum_weight AS DECIMAL(18, 6)), 1) AS DOUBLE) AS sum_weight
+FROM r WHERE (product, timestamp) IN (SELECT (product, max(timestamp)) FROM r GROUP BY product)
+"""
+
+# Reference SQL (DuckDB): each product's latest weighted score.
+PRODUCT_HEALTH_SQL = f"""
+WITH r AS ({RUNNING_SCORES_SQL})
+SELECT product, smart_weighted_score
+FROM r WHERE (product, timestamp) IN (SELECT (product, max(timestamp)) FROM r GROUP BY product)
+"""

@@ -213,3 +213,43 @@ msgs AS (
 SELECT m.msg_partition, m.msg_offset, m.msg_time, m.msg_value
 FROM msgs m ANTI JOIN decoded d USING (msg_partition, msg_offset)
 """
+
+# Reference SQL (DuckDB): the stored reviews after merging decoded messages.
+STORED_REVIEWS_SQL = f"""
+WITH decoded AS ({DECODED_REVIEWS_SQL}),
+latest AS (
+  SELECT * FROM decoded
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1)
+SELECT id, product, sentiment, body, reviewer_reputation, verified_purchase, timestamp FROM latest
+UNION ALL
+SELECT s.id, s.product, s.sentiment, s.body, s.reviewer_reputation, s.verified_purchase, s.timestamp
+FROM review_store s ANTI JOIN latest l USING (id)
+"""
+
+# Reference SQL (DuckDB): number of stored reviews.
+STORED_REVIEW_COUNT_SQL = f"SELECT count(*) AS review_count FROM ({STORED_REVIEWS_SQL})"
+
+# Reference SQL (DuckDB): declared sentiment counts of the stored reviews.
+SENTIMENT_COUNTS_SQL = f"""
+SELECT sum(CASE WHEN sentiment = 'POSITIVE' THEN 1 ELSE 0 END) AS positive,
+       sum(CASE WHEN sentiment = 'NEUTRAL' THEN 1 ELSE 0 END) AS neutral,
+       sum(CASE WHEN sentiment = 'NEGATIVE' THEN 1 ELSE 0 END) AS negative
+FROM ({STORED_REVIEWS_SQL})
+"""
+
+# Reference SQL (DuckDB): declared sentiment counts per declared product.
+SENTIMENT_BY_PRODUCT_SQL = f"""
+SELECT product,
+       sum(CASE WHEN sentiment = 'POSITIVE' THEN 1 ELSE 0 END) AS positive,
+       sum(CASE WHEN sentiment = 'NEUTRAL' THEN 1 ELSE 0 END) AS neutral,
+       sum(CASE WHEN sentiment = 'NEGATIVE' THEN 1 ELSE 0 END) AS negative
+FROM ({STORED_REVIEWS_SQL}) GROUP BY product
+"""
+
+# Reference SQL (DuckDB): the credibility weight of every decoded message.
+MESSAGE_WEIGHTS_SQL = f"""
+SELECT msg_partition, msg_offset, id,
+       CAST(floor((CASE WHEN verified_purchase THEN 1.5 ELSE 0.5 END)
+                  * (1 + 0.1 * CAST(reviewer_reputation AS DECIMAL(18, 0))) * 100 + 0.5) AS DOUBLE) / 100 AS weight
+FROM ({DECODED_REVIEWS_SQL})
+"""
