@@ -1,5 +1 @@
 """Structured Streaming versions of the jobs: checkpointed, restartable, exactly-once sinks."""
-
-from plaudit.streaming.topic import read_review_stream
-
-__all__ = ["read_review_stream"]
