@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from plaudit.functions import json_rules as J
 from plaudit.functions import weight_cents
 from plaudit.operators.keywords import AliasMatcher, catalog_aliases, score_expr
-from plaudit.session import ship_package
+from plaudit.session import ship_package, spread
 from plaudit.settings import ScoringSettings, WeightSettings
 
 # The prompt sent with every scoring request; {REVIEWS} receives the JSON array
@@ -207,7 +207,7 @@ def parse_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     codes = _catalog_code_literal(catalog)
     env = J.parse(F.col("envelope"))
-    staged = answers.select(
+    staged = spread(answers).select(
         "answer_id",
         "window_start",
         "answered_at",
@@ -241,21 +241,28 @@ def parse_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
             & F.array_contains(codes, product)
         )
 
-    usable = F.col("_items").isNotNull() & F.forall("_items", item_ok)
-    return staged.select(
+    usable = F.coalesce(F.col("_items").isNotNull() & F.forall("_items", item_ok), F.lit(False))
+    checked = staged.select("answer_id", "window_start", "answered_at", "_items", usable.alias("usable"))
+    return checked.select(
         "answer_id",
         "window_start",
         "answered_at",
-        F.coalesce(usable, F.lit(False)).alias("usable"),
-        F.when(usable, F.col("_items")).alias("items"),
+        "usable",
+        F.when(F.col("usable"), F.col("_items")).alias("items"),
     )
 
 
 def explode_items(parsed_answers: DataFrame) -> DataFrame:
-    """One row per item of a usable answer (the parse_responses rows)."""
-    exploded = parsed_answers.where("usable").select(
-        "answer_id", "window_start", "answered_at", F.posexplode("items").alias("item_pos", "_item")
-    )
+    """One row per item of a usable answer (the parse_responses rows).
+
+    ``items`` is null for an unusable answer. The outer explode plus a filter on
+    the generated position keeps every filter above the generator: a filter on
+    the parsed columns (or the one Spark infers for a plain explode) would be
+    pushed into the scan and repeat the JSON parsing there.
+    """
+    exploded = parsed_answers.select(
+        "answer_id", "window_start", "answered_at", F.posexplode_outer("items").alias("item_pos", "_item")
+    ).where(F.col("item_pos").isNotNull())
     item = F.col("_item")
     return exploded.select(
         "answer_id",
@@ -343,10 +350,17 @@ def analysed_review_log(joined: DataFrame) -> DataFrame:
 
 def scoring_rejects(parsed_answers: DataFrame, joined: DataFrame) -> DataFrame:
     """Unusable answers (``kind = 'answer'``) and unmatched items (``kind = 'item'``)."""
-    bad_answers = parsed_answers.where(~F.col("usable") | (F.size("items") == 0)).select(
+    # One generated row per failed answer; generating instead of filtering keeps
+    # the JSON parsing from being pushed below the parse into the scan.
+    failed = ~F.col("usable") | (F.size("items") == 0)
+    bad_answers = parsed_answers.select(
+        "answer_id",
+        "window_start",
+        F.explode_outer(F.when(failed, F.array(F.lit("answer")))).alias("kind"),
+    ).where(F.col("kind").isNotNull()).select(
         "answer_id",
         "window_start",
-        F.lit("answer").alias("kind"),
+        "kind",
         F.lit(None).cast("int").alias("item_pos"),
         F.lit(None).cast("long").alias("id"),
     )

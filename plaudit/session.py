@@ -94,3 +94,30 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("plaudit", os.path.relpath(full, package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it has fewer partitions than cores.
+
+    A small input stored as one file and row group scans as a single task, and
+    CPU-heavy parsing after it would run on one core. Only then is it
+    round-robin repartitioned; a large input already has enough partitions and
+    is left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
+    shared checkpoint folder.
+
+    Used where one intermediate feeds several branches of a plan: the branches
+    prune different columns, so Spark could not reuse one exchange and would
+    recompute the whole upstream per branch. The checkpoint keeps the frame's
+    partitioning, and a lost executor costs a re-read, not a recomputation.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -53,8 +53,14 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def one_row_per_message(raw: DataFrame) -> DataFrame:
-    """Collapse repeated exports of one message (identical rows with one key)."""
-    return raw.dropDuplicates(["msg_partition", "msg_offset"])
+    """Collapse repeated exports of one message (identical rows with one key).
+
+    The rows are hash-partitioned by the message key first, so the whole
+    deduplication runs after one shuffle on every core; copies are rare, so a
+    partial aggregation before the shuffle would save next to nothing.
+    """
+    keys = ["msg_partition", "msg_offset"]
+    return raw.repartition(*keys).dropDuplicates(keys)
 
 
 def catalog_codes(catalog: DataFrame) -> DataFrame:
