@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plaudit.operators import reports, scoring
 from plaudit.plans import inputs
-from plaudit.plans.ingest import DECODED_REVIEWS_SQL, merged_reviews
+from plaudit.plans.ingest import DECODED_REVIEWS_SQL, STORED_REVIEWS_SQL, merged_reviews
 from plaudit.session import fresh_folder
 from plaudit.sources import stores
 
@@ -245,6 +245,12 @@ FROM items i LEFT JOIN (SELECT * FROM firsts WHERE rn = 1) f
   ON f.window_start = i.window_start AND f.id = i.id
 """
 
+# Reference SQL (DuckDB): the join-back in its reported shape.
+JOIN_BACK_SQL = f"""
+SELECT answer_id, item_pos, id, product, sentiment_score, matched, body, timestamp, weight
+FROM ({JOINED_ITEMS_SQL})
+"""
+
 # Reference SQL (DuckDB): the analysed log.
 ANALYSED_LOG_SQL = f"""
 SELECT window_start, answered_at, answer_id, item_pos, id, product, sentiment_score, body, timestamp, weight
@@ -257,3 +263,91 @@ SELECT id, product, sentiment_score, body, weight, timestamp
 FROM ({JOINED_ITEMS_SQL}) WHERE matched
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY window_start DESC, answer_id DESC, item_pos DESC) = 1
 """
+
+
+def _stored_analysis_report(select: str, tail: str = "") -> str:
+    return f"WITH stored AS ({STORED_ANALYSIS_SQL}) SELECT {select} FROM stored {tail}"
+
+
+_WEIGHT_2DP = "CAST(round(CAST(weight AS DECIMAL(18, 6)), 2) AS DOUBLE) AS weight"
+
+# Reference SQL (DuckDB): analysed reviews, newest id first, with a 150-character preview.
+REVIEW_FEED_SQL = _stored_analysis_report(
+    f"id, product, sentiment_score, {_WEIGHT_2DP}, substring(body, 1, 150) AS body_preview, timestamp",
+    "ORDER BY id DESC",
+)
+
+# Reference SQL (DuckDB): the 15 highest-scored analysed reviews.
+BEST_REVIEWS_SQL = _stored_analysis_report(
+    f"id, product, sentiment_score, {_WEIGHT_2DP}, body, timestamp", "ORDER BY sentiment_score DESC, id LIMIT 15"
+)
+
+# Reference SQL (DuckDB): the 15 lowest-scored analysed reviews.
+WORST_REVIEWS_SQL = _stored_analysis_report(
+    f"id, product, sentiment_score, {_WEIGHT_2DP}, body, timestamp", "ORDER BY sentiment_score, id LIMIT 15"
+)
+
+# Reference SQL (DuckDB): the 15 analysed reviews with the highest weight.
+HIGHEST_WEIGHT_SQL = _stored_analysis_report(
+    f"id, product, sentiment_score, {_WEIGHT_2DP}, substring(body, 1, 120) AS body_preview, timestamp",
+    "ORDER BY stored.weight DESC, id LIMIT 15",
+)
+
+# Reference SQL (DuckDB): the 15 analysed reviews with the lowest weight.
+LOWEST_WEIGHT_SQL = _stored_analysis_report(
+    f"id, product, sentiment_score, {_WEIGHT_2DP}, substring(body, 1, 120) AS body_preview, timestamp",
+    "ORDER BY stored.weight, id LIMIT 15",
+)
+
+# Reference SQL (DuckDB): every analysed score at its review time.
+RAW_SCORES_SQL = _stored_analysis_report("id, timestamp AS time, sentiment_score, product", "ORDER BY id")
+
+# Reference SQL (DuckDB): mean of each product's last 15 scores in (timestamp, id) order.
+ROLLING_AVERAGE_SQL = _stored_analysis_report(
+    "id, timestamp AS time, product, avg(sentiment_score) OVER (PARTITION BY product ORDER BY timestamp, id "
+    "ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) AS rolling_average"
+)
+
+# Reference SQL (DuckDB): plain and weighted mean per product at one decimal.
+WEIGHTED_VS_UNWEIGHTED_SQL = f"""
+WITH stored AS ({STORED_ANALYSIS_SQL}),
+sums AS (
+  SELECT product, sum(CAST(sentiment_score AS HUGEINT)) AS s, count(*) AS n,
+         sum(CAST(sentiment_score AS HUGEINT) * CAST(round(weight * 100) AS HUGEINT)) AS sc,
+         sum(CAST(round(weight * 100) AS HUGEINT)) AS c
+  FROM stored GROUP BY product)
+SELECT product,
+       CAST(round(CAST(s AS DECIMAL(38, 10)) / n, 1) AS DOUBLE) AS average_score,
+       CASE WHEN c = 0 THEN NULL ELSE CAST(round(CAST(sc AS DECIMAL(38, 10)) / c, 1) AS DOUBLE) END AS weighted_score
+FROM sums ORDER BY product
+"""
+
+# Reference SQL (DuckDB): stored reviews joined to the stored analysis on id.
+REPUTATION_VS_SCORE_SQL = f"""
+WITH stored AS ({STORED_ANALYSIS_SQL}), reviews AS ({STORED_REVIEWS_SQL})
+SELECT a.id, r.reviewer_reputation, a.sentiment_score, a.product
+FROM reviews r JOIN stored a USING (id)
+"""
+
+# Reference SQL (DuckDB): mean model score per declared reputation.
+REPUTATION_PROFILE_SQL = f"""
+SELECT reviewer_reputation, count(*) AS reviews, avg(sentiment_score) AS average_score
+FROM ({REPUTATION_VS_SCORE_SQL}) GROUP BY reviewer_reputation
+"""
+
+# Reference SQL (DuckDB): model agreement with the declared product.
+DECLARED_VS_INFERRED_SQL = f"""
+SELECT declared_product, count(*) AS scored,
+       sum(CASE WHEN product = declared_product THEN 1 ELSE 0 END) AS agreeing,
+       sum(CASE WHEN product = declared_product THEN 1 ELSE 0 END) / count(*) AS agreement_share
+FROM ({JOINED_ITEMS_SQL}) WHERE matched GROUP BY declared_product
+"""
+
+# Reference SQL (DuckDB): per product and review day, count and mean scores.
+DAILY_SENTIMENT_SQL = f"""
+SELECT product, CAST(timestamp AS DATE) AS day, count(*) AS reviews, avg(sentiment_score) AS average_score,
+       CASE WHEN sum(weight_cents) = 0 THEN NULL
+            ELSE CAST(sum(CAST(sentiment_score AS HUGEINT) * weight_cents) AS DOUBLE) / sum(weight_cents) END
+         AS weighted_score
+FROM ({JOINED_ITEMS_SQL}) WHERE matched GROUP BY product, CAST(timestamp AS DATE)
+"""

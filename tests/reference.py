@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -23,6 +24,8 @@ def _normal(value):
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = pd.Timestamp(value)
     if isinstance(value, pd.Timestamp):
         if value.tzinfo is None:
             value = value.tz_localize("UTC")

@@ -19,6 +19,18 @@ CASES = [
     ("parse_responses", scoring.parse_responses, scoring.PARSED_ITEMS_SQL, None),
     ("analysed_review_log", scoring.analysed_review_log, scoring.ANALYSED_LOG_SQL, None),
     ("upsert_analysis", scoring.upsert_analysis, scoring.STORED_ANALYSIS_SQL, None),
+    ("review_feed", scoring.review_feed, scoring.REVIEW_FEED_SQL, None),
+    ("best_reviews", scoring.best_reviews, scoring.BEST_REVIEWS_SQL, None),
+    ("worst_reviews", scoring.worst_reviews, scoring.WORST_REVIEWS_SQL, None),
+    ("highest_weight_reviews", scoring.highest_weight_reviews, scoring.HIGHEST_WEIGHT_SQL, None),
+    ("lowest_weight_reviews", scoring.lowest_weight_reviews, scoring.LOWEST_WEIGHT_SQL, None),
+    ("raw_scores", scoring.raw_scores, scoring.RAW_SCORES_SQL, None),
+    ("rolling_average", scoring.rolling_average, scoring.ROLLING_AVERAGE_SQL, None),
+    ("weighted_vs_unweighted", scoring.weighted_vs_unweighted, scoring.WEIGHTED_VS_UNWEIGHTED_SQL, None),
+    ("reputation_vs_score", scoring.reputation_vs_score, scoring.REPUTATION_VS_SCORE_SQL, None),
+    ("reputation_score_profile", scoring.reputation_score_profile, scoring.REPUTATION_PROFILE_SQL, None),
+    ("declared_vs_inferred_products", scoring.declared_vs_inferred_products, scoring.DECLARED_VS_INFERRED_SQL, None),
+    ("daily_product_sentiment", scoring.daily_product_sentiment, scoring.DAILY_SENTIMENT_SQL, None),
     ("product_ranking", detection.product_ranking, detection.RUNNING_SCORES_SQL, None),
     ("product_leaderboard", detection.product_leaderboard, detection.LEADERBOARD_SQL, None),
     ("product_health", detection.product_health, detection.PRODUCT_HEALTH_SQL, None),
@@ -33,4 +45,4 @@ def test_query_matches_reference_sql(spark, data_root, folder, name, query, sql,
     cols = columns or df.columns
     actual = R.spark_rows(df, cols)
     expected = R.rows(R.run_sql(tables, sql), cols)
-    assert R.diff(actual, expected) == []
+    assert R.diff(actual, expected, rel=1e-12) == []
