@@ -149,11 +149,17 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     )
 
 
-def approx_distinct_reviews(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per declared product and arrival day: exact messages and estimated distinct ids."""
+def approx_distinct_reviews(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Per declared product and arrival day: exact messages and estimated distinct ids.
+
+    A mergeable HLL sketch (partial sketches per task, merged after the shuffle);
+    small groups stay in the sketch's exact list mode, large ones have about
+    ``1.04 / sqrt(2 ** lg_k)`` relative error (0.8 % at the default).
+    """
     decoded = inputs.decoded(spark, tables_dir)
     per_day = decoded.groupBy("product", F.to_date("msg_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("id", rsd).alias("_est")
+        F.count(F.lit(1)).alias("messages"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).alias("_est"),
     )
     return per_day.select("product", "day", "messages", F.least("_est", "messages").alias("distinct_ids"))
 
