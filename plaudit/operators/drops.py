@@ -338,7 +338,7 @@ def _baseline_sums(first: DataFrame) -> DataFrame:
     )
 
 
-def _full_windows(analysed: DataFrame, settings: DetectorSettings) -> DataFrame:
+def _full_windows(analysed: DataFrame, settings: DetectorSettings, positioned: DataFrame | None = None) -> DataFrame:
     """Per row at position ``n >= B + W``: sums and bodies of rows ``n - W + 1 .. n``.
 
     Each row after the baseline is copied to the ``W`` windows it belongs to, and
@@ -346,7 +346,7 @@ def _full_windows(analysed: DataFrame, settings: DetectorSettings) -> DataFrame:
     spread over many keys.
     """
     b, w = settings.baseline, settings.window
-    positioned = _positions(analysed).where(F.col("review_pos") > b)
+    positioned = (positioned if positioned is not None else _positions(analysed)).where(F.col("review_pos") > b)
     copies = positioned.select(
         "product",
         "review_pos",
@@ -394,8 +394,9 @@ def recent_window(analysed: DataFrame, settings: DetectorSettings = DetectorSett
 
 def drop_percentage(analysed: DataFrame, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """Each full window against the product's initial baseline (when it has ``B`` rows)."""
-    windows = _full_windows(analysed, settings)
-    first = _positions(analysed).where(F.col("review_pos") <= settings.baseline)
+    positioned = _positions(analysed)
+    windows = _full_windows(analysed, settings, positioned)
+    first = positioned.where(F.col("review_pos") <= settings.baseline)
     base = _baseline_sums(first).where(F.col("baseline_reviews") == settings.baseline)
     joined = windows.join(base, "product", "inner")
     bs, bc = F.col("_bsc").cast("decimal(38,0)"), F.col("_bc").cast("decimal(38,0)")

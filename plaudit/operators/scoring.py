@@ -12,7 +12,7 @@ import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,19 +119,21 @@ def build_requests(
 def split_requests(
     decoded: DataFrame, template: str = DEFAULT_TEMPLATE, settings: ScoringSettings = ScoringSettings()
 ) -> DataFrame:
-    """Requests of at most ``max_rows_per_request`` reviews; a busy window takes several."""
+    """Requests of at most ``max_rows_per_request`` reviews; a busy window takes several.
+
+    Messages are numbered in arrival order within their window and grouped by
+    ``(window, number div size)``, so no request ever holds more than ``size``
+    reviews in memory, however busy the window.
+    """
     size = settings.max_rows_per_request
-    sorted_msgs = _arrival_sorted(decoded, settings, "id", "body")
-    chunks = sorted_msgs.select(
-        "window_start",
-        "_msgs",
-        F.posexplode(F.sequence(F.lit(0), F.floor((F.col("review_count") - 1) / size).cast("int"))).alias(
-            "request_pos", "_k"
-        ),
-    ).select(
-        "window_start",
-        "request_pos",
-        F.slice("_msgs", F.col("_k") * size + 1, F.lit(size)).alias("_chunk"),
+    window_start = window_start_of(F.col("msg_time"), settings.window_seconds)
+    arrival = Window.partitionBy("window_start").orderBy("msg_time", "msg_partition", "msg_offset")
+    numbered = decoded.select(
+        window_start.alias("window_start"), "msg_time", "msg_partition", "msg_offset", "id", "body"
+    ).withColumn("_n", F.row_number().over(arrival) - 1)
+    entry = F.struct("_n", "id", "body")
+    chunks = numbered.groupBy("window_start", F.floor(F.col("_n") / size).cast("int").alias("request_pos")).agg(
+        F.sort_array(F.collect_list(entry)).alias("_chunk")
     )
     payload = _payload(F.col("_chunk"))
     return chunks.select(

@@ -9,7 +9,7 @@ from plaudit.operators import drops, ranking, reports, summaries
 from plaudit.operators.keywords import KeywordSummaryModel
 from plaudit.plans import inputs
 from plaudit.plans.scoring import JOINED_ITEMS_SQL, round2_ratio_sql
-from plaudit.session import fresh_folder
+from plaudit.session import fresh_folder, materialize
 from plaudit.settings import DetectorSettings
 from plaudit.sources import stores
 
@@ -86,15 +86,19 @@ def alert_cooldown(spark: SparkSession, tables_dir: str, settings: DetectorSetti
 
 def alert_window_bodies(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """Per alert and window position, the analysed row (with its body) that was in the window."""
-    analysed = inputs.analysed(spark, tables_dir)
+    analysed = materialize(inputs.analysed(spark, tables_dir))
     return drops.alert_window_rows(drops.detect_alerts(analysed, settings), analysed)
 
 
 def summarized_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings(),
                       make_model=KeywordSummaryModel) -> DataFrame:
-    """Alerts with their complaint summaries (offline keyword summary model by default)."""
-    analysed = inputs.analysed(spark, tables_dir)
-    alerts = drops.detect_alerts(analysed, settings)
+    """Alerts with their complaint summaries (offline keyword summary model by default).
+
+    The analysed log feeds both the detector and the window lookup, and the
+    alerts feed both the summaries and the output, so each is computed once.
+    """
+    analysed = materialize(inputs.analysed(spark, tables_dir))
+    alerts = materialize(drops.detect_alerts(analysed, settings))
     texts = summaries.summarize_alerts(drops.alert_window_rows(alerts, analysed), make_model)
     reported = alerts.select(*drops.ALERT_COLUMNS[:-1], F.timestamp_micros("alert_time_us").alias("alert_time"))
     return reported.join(texts, ["product", "alert_seq"], "left").select(
@@ -104,7 +108,7 @@ def summarized_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSe
 
 def summarize_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """One complaint summary per alert, each building on the product's previous one."""
-    analysed = inputs.analysed(spark, tables_dir)
+    analysed = materialize(inputs.analysed(spark, tables_dir))
     alerts = drops.detect_alerts(analysed, settings)
     return summaries.summarize_alerts(drops.alert_window_rows(alerts, analysed), KeywordSummaryModel)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plaudit.operators import reports, scoring
 from plaudit.plans import inputs
 from plaudit.plans.ingest import DECODED_REVIEWS_SQL, STORED_REVIEWS_SQL, merged_reviews
-from plaudit.session import fresh_folder
+from plaudit.session import fresh_folder, materialize
 from plaudit.sources import stores
 
 
@@ -51,7 +51,7 @@ def analysed_review_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scoring_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable answers and items that match no review of their window."""
-    parsed = inputs.parsed_answers(spark, tables_dir)
+    parsed = materialize(inputs.parsed_answers(spark, tables_dir))
     items = scoring.explode_items(parsed)
     joined = scoring.join_originals(items, inputs.decoded(spark, tables_dir))
     return scoring.scoring_rejects(parsed, joined)
@@ -59,8 +59,8 @@ def scoring_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scoring_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window: what was sent to the model and what came back usable."""
-    parsed = inputs.parsed_answers(spark, tables_dir)
-    decoded = inputs.decoded(spark, tables_dir)
+    parsed = materialize(inputs.parsed_answers(spark, tables_dir))
+    decoded = materialize(inputs.decoded(spark, tables_dir))
     joined = scoring.join_originals(scoring.explode_items(parsed), decoded)
     return scoring.scoring_loss_audit(decoded, parsed, joined)
 
