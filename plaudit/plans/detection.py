@@ -205,3 +205,12 @@ WITH r AS ({RUNNING_SCORES_SQL})
 SELECT product, smart_weighted_score
 FROM r WHERE (product, timestamp) IN (SELECT (product, max(timestamp)) FROM r GROUP BY product)
 """
+
+
+def alert_summary_history(spark: SparkSession, tables_dir: str,
+                          settings: DetectorSettings = DetectorSettings()) -> DataFrame:
+    """Every alert of the month with the summary it received, in alert order per
+    product, to audit how complaint summaries build on each other."""
+    return summarized_alerts(spark, tables_dir, settings).select(
+        "product", "alert_seq", "alert_time", "trigger", "severity", "drop_percentage", "summary"
+    )

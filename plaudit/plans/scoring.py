@@ -351,3 +351,26 @@ SELECT product, CAST(timestamp AS DATE) AS day, count(*) AS reviews, avg(sentime
          AS weighted_score
 FROM ({JOINED_ITEMS_SQL}) WHERE matched GROUP BY product, CAST(timestamp AS DATE)
 """
+
+
+def scoring_latency(spark: SparkSession, tables_dir: str, window_seconds: int = 30, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of the window: model calls, failed calls, and how long answers
+    took after their window closed (approximate median and tail, exact maximum)."""
+    answers = inputs.answers(spark, tables_dir)
+    latency = F.unix_millis("answered_at") - F.unix_millis("window_start") - window_seconds * 1000
+    q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
+    return (
+        answers.select(F.to_date("window_start").alias("day"), latency.alias("latency_ms"),
+                       F.col("call_error").isNotNull().alias("failed"))
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("answers"),
+            F.sum(F.col("failed").cast("long")).alias("failed_calls"),
+            q.alias("_q"),
+            F.max("latency_ms").alias("max_ms"),
+        )
+        .select(
+            "day", "answers", "failed_calls",
+            F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms"), "max_ms",
+        )
+    )

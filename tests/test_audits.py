@@ -189,3 +189,29 @@ def test_alert_windows(spark, sf001):
     idle = detection.idle_recheck(spark, sf001).collect()
     assert idle and all(a.trigger == "idle" for a in idle)
     assert len(idle) == sum(a.trigger == "idle" for a in alerts.values())
+
+
+def test_scoring_latency(spark, sf001):
+    answers = inputs.answers(spark, sf001).select(
+        F.to_date("window_start").alias("day"),
+        (F.unix_millis("answered_at") - F.unix_millis("window_start") - 30_000).alias("ms"),
+        F.col("call_error").isNotNull().alias("failed"),
+    ).collect()
+    by_day = defaultdict(list)
+    for r in answers:
+        by_day[r.day].append(r)
+    rows = scoring.scoring_latency(spark, sf001).collect()
+    assert {r.day for r in rows} == set(by_day)
+    for row in rows:
+        values = [r.ms for r in by_day[row.day]]
+        assert row.answers == len(values) and row.max_ms == max(values)
+        assert row.failed_calls == sum(r.failed for r in by_day[row.day])
+        for q, est in ((0.5, row.p50_ms), (0.95, row.p95_ms), (0.99, row.p99_ms)):
+            assert _rank_ok(values, q, est)
+
+
+def test_summary_history_follows_alerts(spark, sf001):
+    history = detection.alert_summary_history(spark, sf001).collect()
+    alerts = detection.detect_drops(spark, sf001).collect()
+    assert sorted((h.product, h.alert_seq) for h in history) == sorted((a.product, a.alert_seq) for a in alerts)
+    assert all(h.summary for h in history)
