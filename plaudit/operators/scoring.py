@@ -35,7 +35,7 @@ DEFAULT_TEMPLATE = (
 ITEM_SHAPE = "OBJECT<id: BIGINT, product: STRING, sentimentScore: BIGINT>"
 
 # Catalogs larger than this are not inlined into the answer check.
-MAX_INLINE_CODES = 100_000
+MAX_INLINE_CODES = 10_000
 
 ORDER_KEY = ["window_start", "answer_id", "item_pos"]
 
@@ -187,7 +187,8 @@ def keyword_model_factory(catalog: DataFrame, template: str = DEFAULT_TEMPLATE)
     return lambda: KeywordScoringModel(aliases, template)
 
 
-def _catalog_code_literal(catalog: DataFrame) -> Column:
+def _catalog_code_literal(catalog: DataFrame) -> Column | None:
+    """The catalog's codes as an inline array, or None when there are too many."""
     codes = [
         r["product_code"]
         for r in catalog.select("product_code").where(F.col("product_code").isNotNull()).distinct()
@@ -195,7 +196,7 @@ def _catalog_code_literal(catalog: DataFrame) -> Column:
         .collect()
     ]
     if len(codes) > MAX_INLINE_CODES:
-        raise ValueError("catalog too large to check answers against inline")
+        return None
     return F.array(*[F.lit(c) for c in sorted(codes)]) if codes else F.array().cast("array<string>")
 
 
@@ -206,6 +207,10 @@ def parse_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     array whose first element's ``text`` is a string holding a JSON array of
     objects with exactly ``id`` (integer), ``product`` (a catalog code) and
     ``sentimentScore`` (32-bit integer). One bad item spoils the whole answer.
+
+    A catalog of bounded size is checked inline, with no shuffle; a larger one
+    is joined to the items, and answers holding an unknown product are removed
+    by key.
     """
     codes = _catalog_code_literal(catalog)
     env = J.parse(F.col("envelope"))
@@ -236,15 +241,16 @@ def parse_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
 
     def item_ok(x: Column) -> Column:
         score = F.call_function("try_variant_get", x, F.lit("$.sentimentScore"), F.lit("bigint"))
+        shape = (J.type_of(x) == ITEM_SHAPE) & score.between(J.INT32_MIN, J.INT32_MAX)
+        if codes is None:
+            return shape
         product = F.call_function("try_variant_get", x, F.lit("$.product"), F.lit("string"))
-        return (
-            (J.type_of(x) == ITEM_SHAPE)
-            & score.between(J.INT32_MIN, J.INT32_MAX)
-            & F.array_contains(codes, product)
-        )
+        return shape & F.array_contains(codes, product)
 
     usable = F.coalesce(F.col("_items").isNotNull() & F.forall("_items", item_ok), F.lit(False))
     checked = staged.select("answer_id", "window_start", "answered_at", "_items", usable.alias("usable"))
+    if codes is None:
+        checked = _drop_unknown_products(checked, catalog)
     return checked.select(
         "answer_id",
         "window_start",
@@ -254,6 +260,21 @@ def parse_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _drop_unknown_products(checked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Mark answers unusable when an item names a product outside a large catalog."""
+    products = checked.select(
+        "answer_id", F.explode_outer(F.when(F.col("usable"), F.col("_items"))).alias("_item")
+    ).where(F.col("_item").isNotNull()).select(
+        "answer_id", J.field_as(F.col("_item"), "$.product", "string").alias("_product")
+    )
+    codes = catalog.select(F.col("product_code").alias("_product")).distinct()
+    bad = products.join(codes, "_product", "left_anti").select("answer_id").distinct().withColumn("_bad", F.lit(True))
+    return checked.join(bad, "answer_id", "left").select(
+        "answer_id", "window_start", "answered_at", "_items",
+        (F.col("usable") & F.col("_bad").isNull()).alias("usable"),
+    )
+
+
 def explode_items(parsed_answers: DataFrame) -> DataFrame:
     """One row per item of a usable answer (the parse_responses rows).
 

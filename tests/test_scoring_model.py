@@ -39,3 +39,13 @@ def test_model_answers_round_trip(spark, sf001):
     assert got.exceptAll(expected_by_message.join(got.select("id").distinct(), "id")).count() == 0
     assert first.where("m.product IS NULL").count() + joined.select("window_start", "id").distinct().count() >= \
         first.count()
+
+
+def test_large_catalog_path_gives_the_same_items(spark, data_root, monkeypatch):
+    tables = f"{data_root}/odd"
+    answers, catalog = inputs.answers(spark, tables), inputs.catalog(spark, tables)
+    inline = scoring.explode_items(scoring.parse_answers(answers, catalog))
+    monkeypatch.setattr(scoring, "MAX_INLINE_CODES", 0)
+    joined = scoring.explode_items(scoring.parse_answers(answers, catalog))
+    assert inline.count() == joined.count() > 0
+    assert inline.exceptAll(joined).count() == 0
