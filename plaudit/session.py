@@ -71,28 +71,33 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on the executors (``mapInPandas``, pandas UDFs)
     call this once per application; the package is zipped into the shared work
-    folder and added with ``addPyFile``, the same as ``--py-files`` would.
+    folder (through the Hadoop file system, so any cluster store works) and
+    added with ``addPyFile``, the same as ``--py-files`` would.
     """
     import importlib.util
+    import io
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    spec = importlib.util.find_spec("plaudit")
-    package_dir = os.path.dirname(spec.origin)
-    folder = fresh_folder(spark, "pyfiles")
-    local = folder.removeprefix("file:")
-    if not os.path.isdir(local):
-        local = tempfile.mkdtemp(prefix="plaudit-pyfiles-")
-    archive = os.path.join(local, "plaudit.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    package_dir = os.path.dirname(importlib.util.find_spec("plaudit").origin)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("plaudit", os.path.relpath(full, package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = f"{work_root(spark)}/pyfiles-{uuid.uuid4().hex[:12]}/plaudit.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
 
 

@@ -216,3 +216,20 @@ def encode_reviews(reviews: DataFrame) -> DataFrame:
         F.unix_millis(F.col("timestamp")).alias("timestamp"),
     )
     return reviews.select("id", F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"))
+
+
+def publish_reviews(encoded: DataFrame, servers: str, topic_name: str) -> None:
+    """Publish encoded reviews to a Kafka topic as messages without a key (needs the
+    Kafka connector on the classpath)."""
+    (
+        encoded.select(F.col("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic_name)
+        .save()
+    )
+
+
+def export_reviews(encoded: DataFrame, path: str) -> None:
+    """Write encoded reviews as an unkeyed topic export: one JSON message per line."""
+    encoded.select("value").write.mode("errorifexists").text(path)

@@ -82,3 +82,12 @@ def test_encode_then_decode_gives_rows_back(spark, sf001):
     assert decoded.count() == store.count()
     assert decoded.exceptAll(store.select(*topic.REVIEW_COLUMNS)).count() == 0
     assert store.select(*topic.REVIEW_COLUMNS).exceptAll(decoded).count() == 0
+
+
+def test_exported_messages_read_back(spark, sf001, tmp_path):
+    store = inputs.read(spark, sf001, "review_store")
+    path = str(tmp_path / "export")
+    topic.export_reviews(topic.encode_reviews(store), path)
+    lines = spark.read.text(path)
+    assert lines.count() == store.count()
+    assert lines.select(F.get_json_object("value", "$.id").cast("long").alias("id")).exceptAll(store.select("id")).count() == 0
