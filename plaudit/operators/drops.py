@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -200,7 +201,52 @@ ALERT_COLUMNS = [
 ]
 
 
-def _fold(settings: DetectorSettings, trace: bool):
+# Rows screened at once by the steady-state path; bounds the work redone after an alert.
+_SCREEN_ROWS = 4096
+
+
+def _steady_candidate(rules: DropRules, st: DetectorState, sc: np.ndarray, c: np.ndarray, start: int) -> int:
+    """In steady state (window full, no cooldown) every check that does not alert
+    absorbs its own row, so the baseline at each later row is the current one plus
+    the rows in between. Screen rows ``start..`` with floating point and return the
+    first that may alert (or ``len(sc)``); the caller confirms it exactly."""
+    w = rules.s.window
+    tail = np.array([x[0] for x in st.window], dtype=np.float64), np.array([x[1] for x in st.window], dtype=np.float64)
+    ext_sc = np.concatenate([tail[0][1:], sc[start:].astype(np.float64)])
+    ext_c = np.concatenate([tail[1][1:], c[start:].astype(np.float64)])
+    p_sc = np.concatenate([[0.0], np.cumsum(ext_sc)])
+    p_c = np.concatenate([[0.0], np.cumsum(ext_c)])
+    ws = p_sc[w:] - p_sc[:-w]
+    wc = p_c[w:] - p_c[:-w]
+    seg_sc = sc[start:].astype(np.float64)
+    seg_c = c[start:].astype(np.float64)
+    bs = float(st.base_sc) + np.concatenate([[0.0], np.cumsum(seg_sc)[:-1]])
+    bc = float(st.base_c) + np.concatenate([[0.0], np.cumsum(seg_c)[:-1]])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        drop = 100.0 * (1.0 - (ws * bc) / (wc * bs))
+    threshold = (rules.threshold - 0.5) / 100.0
+    margin = 1e-7 * max(1.0, abs(threshold))
+    maybe = np.isfinite(drop) & (drop >= threshold - margin)
+    hits = np.flatnonzero(maybe)
+    return start + int(hits[0]) if hits.size else len(sc)
+
+
+def _absorb_run(st: DetectorState, rules: DropRules, sc, c, ids, answers, positions, start: int, stop: int) -> None:
+    """Apply rows ``start..stop-1`` that are checked without alerting: each enters
+    the window and then joins the baseline."""
+    if stop <= start:
+        return
+    st.base_n += stop - start
+    st.base_sc += int(sc[start:stop].sum())
+    st.base_c += int(c[start:stop].sum())
+    keep = [(int(sc[k]), int(c[k]), int(ids[k]), int(answers[k]), int(positions[k]))
+            for k in range(max(start, stop - rules.s.window), stop)]
+    st.window = (st.window + keep)[-rules.s.window:]
+    st.win_sc = sum(x[0] for x in st.window)
+    st.win_c = sum(x[1] for x in st.window)
+
+
+def _fold(settings: DetectorSettings, trace: bool, fast: bool = True):
     rules = DropRules(settings)
     timeout_us = None if settings.idle_timeout_ms is None else settings.idle_timeout_ms * 1000
 
@@ -235,17 +281,54 @@ def _fold(settings: DetectorSettings, trace: bool):
             out.clear()
             return frame
 
+        def step(p, answer_id, item_pos, answered_us, row_id, score, cents) -> None:
+            nonlocal product, st
+            if p != product:
+                close_product()
+                product, st = p, DetectorState()
+            elif answer_id != st.last_answer_id and timeout_us is not None:
+                if not answered_us < st.last_answered_us + timeout_us:
+                    emit(rules.idle(st, st.last_answered_us))
+            emit(rules.review(st, row_id, answer_id, item_pos, score, cents, answered_us))
+            st.last_answer_id, st.last_answered_us = answer_id, answered_us
+
         for batch in batches:
-            cols = [batch[c].tolist() for c in FOLD_INPUT]
-            for p, _ws, answer_id, item_pos, answered_us, row_id, score, cents in zip(*cols):
-                if p != product:
-                    close_product()
-                    product, st = p, DetectorState()
-                elif answer_id != st.last_answer_id and timeout_us is not None:
-                    if not answered_us < st.last_answered_us + timeout_us:
-                        emit(rules.idle(st, st.last_answered_us))
-                emit(rules.review(st, row_id, answer_id, item_pos, score, cents, answered_us))
-                st.last_answer_id, st.last_answered_us = answer_id, answered_us
+            products = batch["product"].to_numpy()
+            answers = batch["answer_id"].to_numpy()
+            positions = batch["item_pos"].to_numpy()
+            answered = batch["answered_us"].to_numpy()
+            ids = batch["id"].to_numpy()
+            scores = batch["sentiment_score"].to_numpy().astype(np.int64)
+            cents = batch["weight_cents"].to_numpy().astype(np.int64)
+            sc = scores * cents
+            n = len(batch)
+            # Rows of one product are contiguous; find where each product's run ends.
+            cuts = np.flatnonzero(products[1:] != products[:-1]) + 1
+            ends = np.append(cuts, n)
+            i = 0
+            for end in ends:
+                while i < end:
+                    steady = (
+                        fast
+                        and not trace
+                        and products[i] == product
+                        and st.base_n >= settings.baseline
+                        and len(st.window) == settings.window
+                        and st.cooldown == 0
+                        and end - i > settings.window
+                    )
+                    if steady:
+                        stop = min(end, i + _SCREEN_ROWS)
+                        j = _steady_candidate(rules, st, sc[i:stop], cents[i:stop], 0) + i
+                        _absorb_run(st, rules, sc, cents, ids, answers, positions, i, j)
+                        if j > i:
+                            st.last_answer_id, st.last_answered_us = int(answers[j - 1]), int(answered[j - 1])
+                        i = j
+                        if i >= stop:
+                            continue
+                    step(products[i], int(answers[i]), int(positions[i]), int(answered[i]), int(ids[i]),
+                         int(scores[i]), int(cents[i]))
+                    i += 1
             if out:
                 yield flush()
         close_product()
@@ -272,9 +355,14 @@ def _fold_input(analysed: DataFrame) -> DataFrame:
     )
 
 
-def detect_alerts(analysed: DataFrame, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
-    """All alerts, with the window's row keys for later body lookups."""
-    return _fold_input(analysed).mapInPandas(_fold(settings, trace=False), ALERT_SCHEMA)
+def detect_alerts(analysed: DataFrame, settings: DetectorSettings = DetectorSettings(), fast: bool = True) -> DataFrame:
+    """All alerts, with the window's row keys for later body lookups.
+
+    ``fast`` screens steady stretches (full window, no cooldown) with vectorized
+    prefix sums and confirms each candidate exactly; without it every event goes
+    through the per-event rules. Both give the same alerts.
+    """
+    return _fold_input(analysed).mapInPandas(_fold(settings, trace=False, fast=fast), ALERT_SCHEMA)
 
 
 def detect_drops(analysed: DataFrame, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
