@@ -201,7 +201,8 @@ ALERT_COLUMNS = [
 ]
 
 
-# Rows screened at once by the steady-state path; bounds the work redone after an alert.
+# Rows screened at once by the steady-state path: first after an alert, and at most.
+_FIRST_SCREEN = 32
 _SCREEN_ROWS = 4096
 
 
@@ -246,6 +247,30 @@ def _absorb_run(st: DetectorState, rules: DropRules, sc, c, ids, answers, positi
     st.win_c = sum(x[1] for x in st.window)
 
 
+def _cooldown_run(st: DetectorState, answers, answered, start: int, stop: int, timeout_us: int | None) -> int:
+    """The end of the cooldown rows from ``start`` that no idle event interrupts:
+    an idle event comes before a row that starts a new answer at least the timeout
+    after the previous answer. The last row of the cooldown is left to the
+    per-event path."""
+    stop = min(stop, start + st.cooldown - 1)
+    prev_answer, prev_at = st.last_answer_id, st.last_answered_us
+    for k in range(start, stop):
+        if timeout_us is not None and answers[k] != prev_answer and not answered[k] < prev_at + timeout_us:
+            return k
+        prev_answer, prev_at = answers[k], answered[k]
+    return stop
+
+
+def _slide_run(st: DetectorState, rules: DropRules, sc, c, ids, answers, positions, start: int, stop: int) -> None:
+    """Apply cooldown rows ``start..stop-1``: each enters the window, none is checked."""
+    keep = [(int(sc[k]), int(c[k]), int(ids[k]), int(answers[k]), int(positions[k]))
+            for k in range(max(start, stop - rules.s.window), stop)]
+    st.window = (st.window + keep)[-rules.s.window:]
+    st.win_sc = sum(x[0] for x in st.window)
+    st.win_c = sum(x[1] for x in st.window)
+    st.cooldown -= stop - start
+
+
 def _fold(settings: DetectorSettings, trace: bool, fast: bool = True):
     rules = DropRules(settings)
     timeout_us = None if settings.idle_timeout_ms is None else settings.idle_timeout_ms * 1000
@@ -254,6 +279,7 @@ def _fold(settings: DetectorSettings, trace: bool, fast: bool = True):
         product = None
         st = DetectorState()
         out: list[dict] = []
+        screen = _FIRST_SCREEN
 
         def emit(ev: Event) -> None:
             if trace:
@@ -318,14 +344,32 @@ def _fold(settings: DetectorSettings, trace: bool, fast: bool = True):
                         and end - i > settings.window
                     )
                     if steady:
-                        stop = min(end, i + _SCREEN_ROWS)
+                        stop = min(end, i + screen)
                         j = _steady_candidate(rules, st, sc[i:stop], cents[i:stop], 0) + i
+                        # Screen more rows after a miss and few after a hit, so both
+                        # calm and alert-dense stretches cost little per row.
+                        screen = min(screen * 2, _SCREEN_ROWS) if j >= stop else _FIRST_SCREEN
                         _absorb_run(st, rules, sc, cents, ids, answers, positions, i, j)
                         if j > i:
                             st.last_answer_id, st.last_answered_us = int(answers[j - 1]), int(answered[j - 1])
                         i = j
                         if i >= stop:
                             continue
+                    cooling = (
+                        fast
+                        and not trace
+                        and products[i] == product
+                        and st.base_n >= settings.baseline
+                        and len(st.window) == settings.window
+                        and st.cooldown > 1
+                    )
+                    if cooling:
+                        j = _cooldown_run(st, answers, answered, i, min(end, i + st.cooldown), timeout_us)
+                        if j > i:
+                            _slide_run(st, rules, sc, cents, ids, answers, positions, i, j)
+                            st.last_answer_id, st.last_answered_us = int(answers[j - 1]), int(answered[j - 1])
+                            i = j
+                            continue
                     step(products[i], int(answers[i]), int(positions[i]), int(answered[i]), int(ids[i]),
                          int(scores[i]), int(cents[i]))
                     i += 1
