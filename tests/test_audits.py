@@ -92,7 +92,7 @@ def test_keyword_stand_in(spark, sf001, decoded_rows):
     aliases = [(a.lower(), c.product_code) for c in catalog for a in c.aliases]
     got = {(r.msg_partition, r.msg_offset): (r.product, r.sentiment_score)
            for r in ingest.keyword_stand_in_scoring(spark, sf001).collect()}
-    for r in decoded_rows[:3000]:
+    for r in decoded_rows:
         text = r["body"].lower()
         found = [(text.find(a), -len(a), code) for a, code in aliases if a in text]
         product = min(found)[2] if found else None
@@ -215,3 +215,40 @@ def test_summary_history_follows_alerts(spark, sf001):
     alerts = detection.detect_drops(spark, sf001).collect()
     assert sorted((h.product, h.alert_seq) for h in history) == sorted((a.product, a.alert_seq) for a in alerts)
     assert all(h.summary for h in history)
+
+
+def test_alert_frequency(spark, sf001):
+    alerts = detection.detect_drops(spark, sf001).collect()
+    expected = defaultdict(list)
+    for a in alerts:
+        expected[(a.product, a.severity)].append(a)
+    got = {(r.product, r.severity): r for r in detection.alert_frequency(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for key, rs in expected.items():
+        row = got[key]
+        assert row.alerts == len(rs) and row.idle_alerts == sum(a.trigger == "idle" for a in rs)
+        assert row.first_alert == min(a.alert_time for a in rs) and row.last_alert == max(a.alert_time for a in rs)
+
+
+def test_read_review_stream_equals_batch_read(spark, data_root):
+    from plaudit.streaming.topic import read_review_stream
+
+    tables = f"{data_root}/odd"
+    streamed = read_review_stream(spark, tables)
+    batch = inputs.messages(spark, tables).withColumnRenamed("msg_value", "value")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+
+
+def test_product_weight_profile(spark, sf001):
+    reviews = ingest.upsert_reviews(spark, sf001).collect()
+    by_product = defaultdict(list)
+    for r in reviews:
+        by_product[r.product].append(r)
+    for row in ingest.product_weight_profile(spark, sf001).collect():
+        rs = by_product[row.product]
+        cents = [(15 if r.verified_purchase else 5) * (10 + r.reviewer_reputation) for r in rs]
+        assert row.reviews == len(rs)
+        assert row.verified_share == sum(r.verified_purchase for r in rs) / len(rs)
+        assert row.average_reputation == sum(r.reviewer_reputation for r in rs) / len(rs)
+        assert row.average_weight == sum(cents) / (100 * len(rs))
