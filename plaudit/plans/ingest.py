@@ -45,8 +45,10 @@ def encode_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored reviews after merging the month's decoded messages (computed, not written)."""
-    return stores.upsert_reviews(inputs.read(spark, tables_dir, "review_store"), inputs.decoded(spark, tables_dir))
+    """The stored reviews after merging the month's decoded messages (computed, not
+    written). The merge keeps the last message per id, so copies need no collapsing."""
+    decoded = inputs.decoded(spark, tables_dir, collapse_copies=False)
+    return stores.upsert_reviews(inputs.read(spark, tables_dir, "review_store"), decoded)
 
 
 def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, through the idempotent batch sink, and read the table back."""
     tables = stores.StoredTables(spark, fresh_folder(spark, "stored"))
     tables.init("reviews", seed=inputs.read(spark, tables_dir, "review_store"))
-    changes = inputs.decoded(spark, tables_dir).select(*stores.REVIEW_CHANGE_COLUMNS)
+    changes = inputs.decoded(spark, tables_dir, collapse_copies=False).select(*stores.REVIEW_CHANGE_COLUMNS)
     tables.write_batch("reviews", changes, 0)
     return tables.read("reviews")
 

@@ -23,22 +23,25 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic export, one row per message."""
-    return topic.read_messages(spark, table_path(tables_dir, "review_messages"))
+def messages(spark: SparkSession, tables_dir: str, collapse_copies: bool = True) -> DataFrame:
+    """The topic export, one row per message (copies kept when not collapsed)."""
+    return topic.read_messages(spark, table_path(tables_dir, "review_messages"), collapse_copies)
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "product_catalog")
 
 
-def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic.classify_messages(messages(spark, tables_dir), catalog(spark, tables_dir))
+def classified(spark: SparkSession, tables_dir: str, collapse_copies: bool = True) -> DataFrame:
+    return topic.classify_messages(messages(spark, tables_dir, collapse_copies), catalog(spark, tables_dir))
 
 
-def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded reviews, one per decodable message."""
-    return topic.decoded_only(classified(spark, tables_dir))
+def decoded(spark: SparkSession, tables_dir: str, collapse_copies: bool = True) -> DataFrame:
+    """Decoded reviews, one per decodable message.
+
+    ``collapse_copies=False`` keeps repeated exports, for consumers that only take
+    the first or last message of a key."""
+    return topic.decoded_only(classified(spark, tables_dir, collapse_copies))
 
 
 def answers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +60,8 @@ def joined_items(
 ) -> DataFrame:
     """Every parsed item joined back to its window's first review with the same id."""
     items = scoring.explode_items(parsed_answers(spark, tables_dir))
-    return scoring.join_originals(items, decoded(spark, tables_dir), settings, weights)
+    # The join keeps the first message of each (window, id); copies cannot change it.
+    return scoring.join_originals(items, decoded(spark, tables_dir, collapse_copies=False), settings, weights)
 
 
 def analysed(

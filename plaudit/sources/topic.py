@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plaudit.functions import json_rules as J
-from plaudit.session import bounded_broadcast
+from plaudit.session import bounded_broadcast, spread
 from plaudit.settings import MESSAGE_KEYS, SENTIMENTS
 
 MESSAGE_SCHEMA = T.StructType(
@@ -46,10 +46,15 @@ REJECT_COLUMNS = ["msg_partition", "msg_offset", "msg_time", "msg_value", "reaso
 _MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """A batch read of an exported topic, one row per message."""
+def read_messages(spark: SparkSession, path: str, collapse_copies: bool = True) -> DataFrame:
+    """A batch read of an exported topic, one row per message.
+
+    Repeated exports of a message are identical rows, so consumers that keep the
+    first or last message of a key get the same answer with or without them;
+    they pass ``collapse_copies=False`` and save a shuffle of the whole topic.
+    """
     raw = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    return one_row_per_message(raw)
+    return one_row_per_message(raw) if collapse_copies else spread(raw)
 
 
 def one_row_per_message(raw: DataFrame) -> DataFrame:
