@@ -47,15 +47,6 @@ def is_integer(variant: Column) -> Column:
     return type_of(variant) == "BIGINT"
 
 
-def is_int32(variant: Column) -> Column:
-    value = F.call_function("try_variant_get", variant, F.lit("$"), F.lit("bigint"))
-    return is_integer(variant) & value.between(INT32_MIN, INT32_MAX)
-
-
-def is_absent_or_null(variant: Column) -> Column:
-    return variant.isNull() | (type_of(variant) == "VOID")
-
-
 def top_level_keys(text: Column) -> Column:
     """The keys of a JSON object in text order, repeats included; null for non-objects."""
     return F.call_function("json_object_keys", text)

@@ -8,7 +8,6 @@ a model item can only match a review of its own window.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -477,8 +476,3 @@ def _alias_udf(aliases: list[tuple[str, str]]):
         return pd.Series([matcher.product_of(b) for b in bodies], dtype="object")
 
     return product_of
-
-
-def decode_payload(payload: str) -> list[dict]:
-    """The ``[{id, body}]`` list of a request payload (for tests and models)."""
-    return json.loads(payload)

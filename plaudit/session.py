@@ -53,16 +53,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
-def configure_for_tests(builder: SparkSession.Builder) -> SparkSession.Builder:
-    """Settings this library expects of every session (UTC time, ANSI, AQE)."""
-    return (
-        builder.config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-    )
-
-
 _SHIPPED: set[str] = set()
 
 

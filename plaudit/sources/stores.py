@@ -176,10 +176,17 @@ class StoredTables:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _exists(self, path: str) -> bool:
+    def path_exists(self, path: str) -> bool:
+        """Whether ``path`` exists on the table store's file system."""
         hpath, fs = self._fs(path)
         return fs.exists(hpath)
 
+    def write_once(self, df: DataFrame, path: str) -> None:
+        """Write ``df`` to ``path`` unless a committed write is already there; a
+        retry replaces only its own uncommitted output."""
+        if not self.path_exists(f"{path}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
+
     def _generation(self, table: str) -> int | None:
         hpath, fs = self._fs(f"{self.root}/{table}")
         if not fs.exists(hpath):
@@ -218,15 +225,12 @@ class StoredTables:
         A retry of a batch that never committed replaces only that batch's own
         uncommitted output.
         """
-        target = f"{self.folder(table)}/log/batch_id={batch_id}"
-        if self._exists(f"{target}/_SUCCESS"):
-            return
-        rows.write.mode("overwrite").parquet(target)
+        self.write_once(rows, f"{self.folder(table)}/log/batch_id={batch_id}")
 
     def log(self, table: str, schema: T.StructType) -> DataFrame:
         path = f"{self.folder(table)}/log"
         with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        if not self._exists(path):
+        if not self.path_exists(path):
             return self.spark.createDataFrame([], with_batch)
         return self.spark.read.schema(with_batch).parquet(path)
 
@@ -245,10 +249,10 @@ class StoredTables:
             logged = self.log(table, RANKING_SCHEMA)
             return base.unionByName(logged.select(*_names(schema)))
         if table == "reviews":
-            logged = self.log(table, _change_schema(REVIEWS_SCHEMA, ["msg_time", "msg_partition", "msg_offset"]))
+            logged = self.log(table, change_schema(REVIEWS_SCHEMA, ["msg_time", "msg_partition", "msg_offset"]))
             return upsert_reviews(base, logged)
         if table == "review_analysis":
-            logged = self.log(table, _change_schema(ANALYSIS_SCHEMA, ["window_start", "answer_id", "item_pos"]))
+            logged = self.log(table, change_schema(ANALYSIS_SCHEMA, ["window_start", "answer_id", "item_pos"]))
             union = base.select(
                 *_names(schema),
                 F.lit(None).cast("timestamp").alias("window_start"),
@@ -256,7 +260,7 @@ class StoredTables:
                 F.lit(None).cast("int").alias("item_pos"),
             ).unionByName(logged.drop("batch_id"))
             return upsert_analysis(union)
-        logged = self.log(table, _change_schema(ALERTS_SCHEMA, ["alert_seq"]))
+        logged = self.log(table, change_schema(ALERTS_SCHEMA, ["alert_seq"]))
         alerts = logged.select(
             *[c for c in _names(ALERTS_SCHEMA) if c not in ("first_detected", "timestamp")],
             F.col("timestamp").alias("alert_time"),
@@ -265,7 +269,7 @@ class StoredTables:
         return upsert_alerts(base, alerts)
 
 
-def _change_schema(schema: T.StructType, extra: list[str]) -> T.StructType:
+def change_schema(schema: T.StructType, extra: list[str]) -> T.StructType:
     types = {
         "msg_time": T.TimestampType(),
         "msg_partition": T.IntegerType(),
