@@ -143,12 +143,16 @@ def split_requests(
     )
 
 
-def score_reviews(requests: DataFrame, make_model: Callable[[], Callable[[str], str]]) -> DataFrame:
-    """Call the model once per request, one client per task.
+def score_reviews(
+    requests: DataFrame, make_model: Callable[[], Callable[[str], str]], attempts: int = 1
+) -> DataFrame:
+    """Call the model for each request, one client per task, up to ``attempts``
+    times per request.
 
-    ``make_model`` is shipped to the tasks and builds the client there. A call
-    that raises gives a row with ``call_error`` set and no envelope; the job goes on.
-    Output has the shape of recorded answers plus the request position.
+    ``make_model`` is shipped to the tasks and builds the client there. A request
+    whose last attempt raises gives a row with ``call_error`` set and no envelope;
+    the job goes on. Output has the shape of recorded answers plus the request
+    position.
     """
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,12 +160,15 @@ def score_reviews(requests: DataFrame, make_model: Callable[[], Callable[[str],
         for batch in batches:
             envelopes, errors, times = [], [], []
             for prompt in batch["prompt"]:
-                try:
-                    envelopes.append(model(prompt))
-                    errors.append(None)
-                except Exception as exc:  # a failed call is recorded, not fatal
-                    envelopes.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
+                envelope, error = None, None
+                for _ in range(max(1, attempts)):
+                    try:
+                        envelope, error = model(prompt), None
+                        break
+                    except Exception as exc:  # a failed call is recorded, not fatal
+                        error = f"{type(exc).__name__}: {exc}"
+                envelopes.append(envelope)
+                errors.append(error)
                 times.append(pd.Timestamp.now(tz="UTC"))
             yield pd.DataFrame(
                 {
