@@ -8,6 +8,7 @@ from plaudit.functions.rounding import (
     round2_decimal,
     round2_half_up,
     round2_ratio,
+    utc_day,
 )
 from plaudit.functions.weights import severity, severity_of, weight, weight_cents
 
@@ -19,6 +20,7 @@ __all__ = [
     "round2_decimal",
     "round2_half_up",
     "round2_ratio",
+    "utc_day",
     "severity",
     "severity_of",
     "weight",

@@ -73,3 +73,8 @@ def round2_half_up(value: Column) -> Column:
 def cents(value: Column) -> Column:
     """A double holding an exact 2-decimal value, as a long number of hundredths."""
     return F.round(value.cast("decimal(38,18)") * 100, 0).cast("long")
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.functions import weight, weight_cents
+from plaudit.functions import utc_day, weight, weight_cents
 from plaudit.operators import reports, scoring
 from plaudit.plans import inputs
 from plaudit.session import fresh_folder
@@ -159,7 +159,7 @@ def approx_distinct_reviews(spark: SparkSession, tables_dir: str, lg_k: int = 14
     ``1.04 / sqrt(2 ** lg_k)`` relative error (0.8 % at the default).
     """
     decoded = inputs.decoded(spark, tables_dir)
-    per_day = decoded.groupBy("product", F.to_date("msg_time").alias("day")).agg(
+    per_day = decoded.groupBy("product", utc_day(F.col("msg_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).alias("_est"),
     )

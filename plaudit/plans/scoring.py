@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plaudit.functions import utc_day
 from plaudit.operators import reports, scoring
 from plaudit.plans import inputs
 from plaudit.plans.ingest import DECODED_REVIEWS_SQL, STORED_REVIEWS_SQL, merged_reviews
@@ -137,7 +138,7 @@ def daily_product_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = F.count(F.lit(1))
     sc = F.sum(F.col("sentiment_score").cast("long") * F.col("weight_cents"))
     c = F.sum("weight_cents")
-    return rows.groupBy("product", F.to_date("timestamp").alias("day")).agg(
+    return rows.groupBy("product", utc_day(F.col("timestamp")).alias("day")).agg(
         n.alias("reviews"),
         (F.sum(F.col("sentiment_score").cast("long")).cast("double") / n).alias("average_score"),
         F.when(c != 0, sc.cast("double") / c.cast("double")).alias("weighted_score"),
@@ -360,7 +361,7 @@ def scoring_latency(spark: SparkSession, tables_dir: str, window_seconds: int =
     latency = F.unix_millis("answered_at") - F.unix_millis("window_start") - window_seconds * 1000
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     return (
-        answers.select(F.to_date("window_start").alias("day"), latency.alias("latency_ms"),
+        answers.select(utc_day(F.col("window_start")).alias("day"), latency.alias("latency_ms"),
                        F.col("call_error").isNotNull().alias("failed"))
         .groupBy("day")
         .agg(
