@@ -214,3 +214,15 @@ def alert_summary_history(spark: SparkSession, tables_dir: str,
     return summarized_alerts(spark, tables_dir, settings).select(
         "product", "alert_seq", "alert_time", "trigger", "severity", "drop_percentage", "summary"
     )
+
+# Reference SQL (DuckDB): each product's initial baseline over its first 60 analysed rows.
+INITIAL_BASELINE_SQL = f"""
+WITH a AS (
+  SELECT *, row_number() OVER (PARTITION BY product ORDER BY window_start, answer_id, item_pos) AS n
+  FROM ({JOINED_ITEMS_SQL}) WHERE matched)
+SELECT product, count(*) AS baseline_reviews,
+       CASE WHEN sum(weight_cents) = 0 THEN NULL
+            ELSE CAST(sum(CAST(sentiment_score AS HUGEINT) * weight_cents) AS DOUBLE) / sum(weight_cents) END
+         AS baseline_average
+FROM a WHERE n <= 60 GROUP BY product
+"""

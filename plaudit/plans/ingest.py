@@ -261,3 +261,23 @@ SELECT msg_partition, msg_offset, id,
                   * (1 + 0.1 * CAST(reviewer_reputation AS DECIMAL(18, 0))) * 100 + 0.5) AS DOUBLE) / 100 AS weight
 FROM ({DECODED_REVIEWS_SQL})
 """
+
+# Reference SQL (DuckDB): per declared product of the stored reviews, verified
+# share, mean reputation and mean credibility weight.
+WEIGHT_PROFILE_SQL = f"""
+SELECT product, count(*) AS reviews,
+       avg(CASE WHEN verified_purchase THEN 1.0 ELSE 0.0 END) AS verified_share,
+       avg(reviewer_reputation) AS average_reputation,
+       avg(floor((CASE WHEN verified_purchase THEN 1.5 ELSE 0.5 END)
+                 * (1 + 0.1 * CAST(reviewer_reputation AS DECIMAL(18, 0))) * 100 + 0.5) / 100) AS average_weight
+FROM ({STORED_REVIEWS_SQL}) GROUP BY product
+"""
+
+# Reference SQL (DuckDB): review ids delivered more than once.
+DUPLICATE_DELIVERIES_SQL = f"""
+SELECT id, count(*) AS deliveries,
+       count(DISTINCT (product, sentiment, body, reviewer_reputation, verified_purchase, timestamp)) AS versions,
+       min(msg_time) AS first_arrival, max(msg_time) AS last_arrival,
+       count(DISTINCT (product, sentiment, body, reviewer_reputation, verified_purchase, timestamp)) > 1 AS edited
+FROM ({DECODED_REVIEWS_SQL}) GROUP BY id HAVING count(*) >= 2
+"""

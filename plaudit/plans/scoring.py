@@ -375,3 +375,15 @@ def scoring_latency(spark: SparkSession, tables_dir: str, window_seconds: int =
             F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms"), "max_ms",
         )
     )
+
+# Reference SQL (DuckDB): declared sentiment against bands of the model's score.
+CALIBRATION_SQL = f"""
+WITH banded AS (
+  SELECT declared_sentiment AS sentiment,
+         CASE WHEN sentiment_score BETWEEN 1 AND 33 THEN 'low'
+              WHEN sentiment_score BETWEEN 34 AND 66 THEN 'mid'
+              WHEN sentiment_score BETWEEN 67 AND 100 THEN 'high' ELSE 'out' END AS band
+  FROM ({JOINED_ITEMS_SQL}) WHERE matched),
+counts AS (SELECT sentiment, band, count(*) AS reviews FROM banded GROUP BY sentiment, band)
+SELECT sentiment, band, reviews, reviews / sum(reviews) OVER (PARTITION BY sentiment) AS share FROM counts
+"""

@@ -31,6 +31,10 @@ CASES = [
     ("reputation_score_profile", scoring.reputation_score_profile, scoring.REPUTATION_PROFILE_SQL, None),
     ("declared_vs_inferred_products", scoring.declared_vs_inferred_products, scoring.DECLARED_VS_INFERRED_SQL, None),
     ("daily_product_sentiment", scoring.daily_product_sentiment, scoring.DAILY_SENTIMENT_SQL, None),
+    ("product_weight_profile", ingest.product_weight_profile, ingest.WEIGHT_PROFILE_SQL, None),
+    ("duplicate_review_audit", ingest.duplicate_review_audit, ingest.DUPLICATE_DELIVERIES_SQL, None),
+    ("sentiment_score_calibration", scoring.sentiment_score_calibration, scoring.CALIBRATION_SQL, None),
+    ("initial_baseline", detection.initial_baseline, detection.INITIAL_BASELINE_SQL, None),
     ("product_ranking", detection.product_ranking, detection.RUNNING_SCORES_SQL, None),
     ("product_leaderboard", detection.product_leaderboard, detection.LEADERBOARD_SQL, None),
     ("product_health", detection.product_health, detection.PRODUCT_HEALTH_SQL, None),
