@@ -226,3 +226,52 @@ SELECT product, count(*) AS baseline_reviews,
          AS baseline_average
 FROM a WHERE n <= 60 GROUP BY product
 """
+
+# Reference SQL (DuckDB): every full window of 15 rows after the first 60, per product.
+RECENT_WINDOW_SQL = f"""
+WITH a AS (
+  SELECT *, row_number() OVER (PARTITION BY product ORDER BY window_start, answer_id, item_pos) AS n
+  FROM ({JOINED_ITEMS_SQL}) WHERE matched),
+w AS (
+  SELECT product, n, id,
+         sum(CAST(sentiment_score AS HUGEINT) * weight_cents) OVER win AS wsc,
+         sum(weight_cents) OVER win AS wc,
+         list(body) OVER win AS bodies
+  FROM a
+  WINDOW win AS (PARTITION BY product ORDER BY n ROWS BETWEEN 14 PRECEDING AND CURRENT ROW))
+SELECT product, CAST(n AS BIGINT) AS review_pos, id,
+       CASE WHEN wc = 0 THEN NULL ELSE CAST(wsc AS DOUBLE) / wc END AS current_average, bodies, wsc, wc
+FROM w WHERE n >= 75
+"""
+
+# Reference SQL (DuckDB): drop of each full window against the initial baseline.
+DROP_PERCENTAGE_SQL = f"""
+WITH w AS ({RECENT_WINDOW_SQL}),
+a AS (
+  SELECT *, row_number() OVER (PARTITION BY product ORDER BY window_start, answer_id, item_pos) AS n
+  FROM ({JOINED_ITEMS_SQL}) WHERE matched),
+b AS (
+  SELECT product, count(*) AS cnt, sum(CAST(sentiment_score AS HUGEINT) * weight_cents) AS bsc,
+         sum(CAST(weight_cents AS HUGEINT)) AS bc
+  FROM a WHERE n <= 60 GROUP BY product HAVING count(*) = 60),
+d AS (
+  SELECT w.product, w.review_pos,
+         CASE WHEN b.bc = 0 OR w.wc = 0 OR b.bsc = 0 THEN NULL
+              ELSE {round2_ratio_sql("100 * (CAST(w.wc AS HUGEINT) * b.bsc - w.wsc * b.bc)", "CAST(w.wc AS HUGEINT) * b.bsc")}
+         END AS drop_percentage
+  FROM w JOIN b USING (product))
+SELECT product, review_pos, drop_percentage, COALESCE(drop_percentage >= 20, false) AS reaches FROM d
+"""
+
+# Reference SQL (DuckDB): severity of each drop.
+SEVERITY_SQL = f"""
+SELECT product, review_pos, drop_percentage,
+       CASE WHEN drop_percentage IS NULL THEN NULL WHEN drop_percentage >= 50 THEN 'CRITICAL'
+            WHEN drop_percentage >= 40 THEN 'HIGH' WHEN drop_percentage >= 20 THEN 'MEDIUM' ELSE 'LOW' END AS severity
+FROM ({DROP_PERCENTAGE_SQL})
+"""
+
+# Reference SQL (DuckDB): the full windows in their reported shape.
+RECENT_WINDOW_REPORT_SQL = f"""
+SELECT product, review_pos, id, current_average, bodies FROM ({RECENT_WINDOW_SQL})
+"""

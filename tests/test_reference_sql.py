@@ -35,6 +35,10 @@ CASES = [
     ("duplicate_review_audit", ingest.duplicate_review_audit, ingest.DUPLICATE_DELIVERIES_SQL, None),
     ("sentiment_score_calibration", scoring.sentiment_score_calibration, scoring.CALIBRATION_SQL, None),
     ("initial_baseline", detection.initial_baseline, detection.INITIAL_BASELINE_SQL, None),
+    ("recent_window", detection.recent_window, detection.RECENT_WINDOW_SQL,
+     ["product", "review_pos", "id", "current_average", "bodies"]),
+    ("drop_percentage", detection.drop_percentage, detection.DROP_PERCENTAGE_SQL, None),
+    ("severity", detection.severity, detection.SEVERITY_SQL, None),
     ("product_ranking", detection.product_ranking, detection.RUNNING_SCORES_SQL, None),
     ("product_leaderboard", detection.product_leaderboard, detection.LEADERBOARD_SQL, None),
     ("product_health", detection.product_health, detection.PRODUCT_HEALTH_SQL, None),
