@@ -387,3 +387,39 @@ WITH banded AS (
 counts AS (SELECT sentiment, band, count(*) AS reviews FROM banded GROUP BY sentiment, band)
 SELECT sentiment, band, reviews, reviews / sum(reviews) OVER (PARTITION BY sentiment) AS share FROM counts
 """
+
+# Reference SQL (DuckDB): unusable answers and unmatched items.
+SCORING_REJECTS_SQL = f"""
+WITH items AS ({PARSED_ITEMS_SQL}), j AS ({JOINED_ITEMS_SQL})
+SELECT answer_id, window_start, 'answer' AS kind, CAST(NULL AS INTEGER) AS item_pos, CAST(NULL AS BIGINT) AS id
+FROM scoring_answers WHERE answer_id NOT IN (SELECT answer_id FROM items)
+UNION ALL
+SELECT answer_id, window_start, 'item' AS kind, item_pos, id FROM j WHERE NOT matched
+"""
+
+# Reference SQL (DuckDB): per window, what was sent to the model and what came back.
+SCORING_LOSS_SQL = f"""
+WITH decoded AS ({DECODED_REVIEWS_SQL}),
+items AS ({PARSED_ITEMS_SQL}),
+j AS ({JOINED_ITEMS_SQL}),
+parts AS (
+  SELECT to_timestamp(CAST(floor(epoch_ms(msg_time) / 30000) AS BIGINT) * 30) AS window_start,
+         count(DISTINCT id) AS sent_ids, 0 AS answers, 0 AS failed_answers, 0 AS scored_ids,
+         0 AS invented_items, 0 AS repeated_items
+  FROM decoded GROUP BY 1
+  UNION ALL
+  SELECT window_start, 0, count(*), sum(CASE WHEN answer_id NOT IN (SELECT answer_id FROM items) THEN 1 ELSE 0 END),
+         0, 0, 0
+  FROM scoring_answers GROUP BY 1
+  UNION ALL
+  SELECT window_start, 0, 0, 0, count(DISTINCT id), 0, 0 FROM j WHERE matched GROUP BY 1
+  UNION ALL
+  SELECT window_start, 0, 0, 0, 0, sum(CASE WHEN NOT matched THEN 1 ELSE 0 END), 0 FROM j GROUP BY 1
+  UNION ALL
+  SELECT window_start, 0, 0, 0, 0, 0, sum(n - 1)
+  FROM (SELECT window_start, answer_id, id, count(*) AS n FROM items GROUP BY ALL) GROUP BY 1)
+SELECT window_start, sum(sent_ids) AS sent_ids, sum(answers) AS answers, sum(failed_answers) AS failed_answers,
+       sum(scored_ids) AS scored_ids, sum(sent_ids) - sum(scored_ids) AS omitted_ids,
+       sum(invented_items) AS invented_items, sum(repeated_items) AS repeated_items
+FROM parts GROUP BY window_start
+"""

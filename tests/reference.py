@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("review_messages", "scoring_answers", "product_catalog", "review_store", "alert_store")
@@ -20,8 +21,10 @@ def run_sql(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _normal(value):
-    if value is None:
+    if value is None or value is pd.NA:
         return None
+    if isinstance(value, np.generic):
+        value = value.item()
     if isinstance(value, float) and math.isnan(value):
         return None
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):

@@ -18,6 +18,8 @@ CASES = [
     ("sentiment_breakdown", ingest.sentiment_breakdown, ingest.SENTIMENT_BY_PRODUCT_SQL, None),
     ("parse_responses", scoring.parse_responses, scoring.PARSED_ITEMS_SQL, None),
     ("analysed_review_log", scoring.analysed_review_log, scoring.ANALYSED_LOG_SQL, None),
+    ("scoring_rejects", scoring.scoring_rejects, scoring.SCORING_REJECTS_SQL, None),
+    ("scoring_loss_audit", scoring.scoring_loss_audit, scoring.SCORING_LOSS_SQL, None),
     ("upsert_analysis", scoring.upsert_analysis, scoring.STORED_ANALYSIS_SQL, None),
     ("review_feed", scoring.review_feed, scoring.REVIEW_FEED_SQL, None),
     ("best_reviews", scoring.best_reviews, scoring.BEST_REVIEWS_SQL, None),
