@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -12,34 +13,36 @@ from pyspark.sql import functions as F
 # A side is broadcast only when it has at most this many rows.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Temporary work folders of local sessions, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    that setting gets a fresh folder of its own, which is then registered as the
-    checkpoint folder so that later calls agree.
+    that setting gets a temporary folder, the same one for the whole application.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    if not re.fullmatch(r"local(\[[^,\]]*(,[^,\]]*)?\])?", context.master):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    folder = tempfile.mkdtemp(prefix="plaudit-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if context.applicationId not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="plaudit-")
+        context.setCheckpointDir(_LOCAL_ROOTS[context.applicationId])
+    return _LOCAL_ROOTS[context.applicationId]
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared work root."""
     root = work_root(spark)
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=False)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     return path
 
 
@@ -56,6 +59,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 _SHIPPED: set[str] = set()
 
 
+def prepare(spark: SparkSession) -> None:
+    """Set up what operators with Python tasks and checkpoints need: the package on every executor and a shared folder."""
+    work_root(spark)
+    ship_package(spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of ``spark``.
 
