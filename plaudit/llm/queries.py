@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import chat, decontamination, language, licenses, packing, search, urls
+from plaudit.llm import chat, decontamination, language, licenses, packing, repeats, search, urls
 from plaudit.session import prepare
 
 #: Address rules of the page filter: verdict, and host with path.
@@ -79,3 +79,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each page, by address rules and otherwise by the words in its address."""
     pages = _table(spark, folder, "pages")
     return urls.filter_urls(pages.select("page_id", "url"), URL_RULES, urls.train(pages)).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 13 words that a document with a smaller id has."""
+    found = repeats.cut_repeated_text(_table(spark, folder, "documents").select("doc_id", "text"), single_spaces=True)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
