@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import chat, decontamination, language, licenses, packing, repeats, search, urls
+from plaudit.llm import chat, decontamination, language, licenses, near_duplicates, packing, repeats, search, urls
 from plaudit.session import prepare
 
 #: Address rules of the page filter: verdict, and host with path.
@@ -49,10 +49,15 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", *joined, "score")
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens as pieces placed in training sequences of 2048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"))
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Pieces of `docs` in sequences of 2048 tokens; the tokenizer defaults to a file in the folder TOKENIZER_DIR."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.cut_into_pieces(_table(spark, folder, "documents"), tokenizer))
+    return packing.pack(packing.cut_into_pieces(docs, tokenizer))
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
@@ -85,3 +90,9 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 13 words that a document with a smaller id has."""
     found = repeats.cut_repeated_text(_table(spark, folder, "documents").select("doc_id", "text"), single_spaces=True)
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles; the first of each group is kept."""
+    found = near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=85)
+    return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
