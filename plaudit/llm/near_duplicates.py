@@ -137,6 +137,8 @@ class _Sketch:
             bits = np.pad(symbols & np.uint64(3), ((0, 0), (0, 32 * self.codes - self.symbols))).reshape(-1, self.codes, 32)
             codes = (bits << (2 * np.arange(32, dtype=np.uint64))).sum(2, dtype=np.uint64)
             rep = batch.column("rep").to_numpy()
+            small_first = np.argsort(rep)
+            rep, symbols, codes = rep[small_first], symbols[small_first], codes[small_first]
             for c in range(self.chunks):
                 chunk = symbols[:, c * CHUNK : (c + 1) * CHUNK]
                 parts = mix(chunk + (np.arange(CHUNK, dtype=np.uint64) + np.uint64(1 + c * CHUNK) << np.uint64(20)))
@@ -156,8 +158,11 @@ class _Sketch:
 
         A text joins every leader of its key that isn't far, and leads itself if none is near.
         Two similar texts have leaders that are not far apart, so they end up together.
+        `together` has the first leader that each leader is together with; one pair is enough
+        to join them all.
         """
         last, leaders, their_codes = None, np.zeros(0, np.int64), np.zeros((0, self.codes), np.uint64)
+        together = leaders
         for batch in batches:
             to = batch.column("to")
             ready = ~np.asarray(to.is_null())
@@ -176,16 +181,20 @@ class _Sketch:
             for i in np.flatnonzero(~simple):
                 if key[i] != last:
                     last, leaders, their_codes = key[i], rep[first[i]][None], codes[first[i]][None]
+                    together = leaders
                 distance = _distance(their_codes, codes[i][None])
-                joined = leaders[distance <= self.far]
+                joined = np.unique(together[distance <= self.far])
                 a.append(np.full(len(joined), rep[i]))
                 b.append(joined)
+                if len(joined) > 1:
+                    together = np.where(np.isin(together, joined), joined[0], together)
                 if not (distance <= self.near).any():
                     leaders, their_codes = np.append(leaders, rep[i]), np.append(their_codes, codes[i][None], axis=0)
+                    together = np.append(together, joined[0] if len(joined) else rep[i])
             if len(key) and last != key[-1]:
                 last, leaders, their_codes = key[-1], rep[first[-1]][None], codes[first[-1]][None]
-            a, b = np.concatenate(a), np.concatenate(b)
-            pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
+                together = leaders
+            pairs = _forest(np.concatenate(a), np.concatenate(b))
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,6 +252,22 @@ class _Sketch:
         return np.array(pairs, np.int64).reshape(-1, 2)
 
 
+def _forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """As few pairs as connect what the pairs (a, b) connect: each node with the smallest one."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = place[: len(a)], place[len(a) :]
+    least, before = np.arange(len(nodes)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        both = np.minimum(least[x], least[y])
+        np.minimum.at(least, x, both)
+        np.minimum.at(least, y, both)
+        np.minimum.at(least, before, least)
+        least = least[least]
+    moved = least != np.arange(len(nodes))
+    return np.stack([nodes[moved], nodes[least[moved]]], axis=1)
+
+
 def _distance(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Symbols in which codes of two bits per symbol differ."""
     differ = x ^ y
