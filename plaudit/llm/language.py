@@ -42,23 +42,26 @@ class LanguageModel:
     bits: np.ndarray
 
 
-def train(docs: DataFrame, max_grams: int = 2_000_000, table_mb: int = 48) -> LanguageModel:
+def train(docs: DataFrame, max_grams: int = 1_000_000, table_mb: int = 16) -> LanguageModel:
     """Learn from the columns `text` and `lang` of all rows in which neither is null.
 
     Runs of four symbols are counted over all texts. The model's size is bounded: it keeps
-    the `max_grams` most frequent runs, and as many of the most frequent contexts as fit a
+    the most frequent runs, `max_grams` at most, and as many of the most frequent contexts as fit a
     table of `table_mb`; rarer contexts fall back to shorter ones.
     """
-    grams = (
+    counts = (
         docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
         .dropna()
         .mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "gram")
-        .limit(max_grams)
-        .toArrow()
+        .checkpoint()
     )
+    # All runs above a power of two are kept, so ties need no order.
+    scale = F.floor(F.log2("n"))
+    sizes = dict(counts.groupBy(scale).count().collect())
+    least = next((k for k in range(64) if sum(m for s, m in sizes.items() if s >= k) <= max_grams))
+    grams = counts.where(scale >= least).toArrow()
     languages = sorted(set(grams["lang"].to_pylist()))
     which = pc.index_in(grams["lang"], pa.array(languages, pa.string())).to_numpy()
     return _compile(languages, which, grams["gram"].to_numpy(), grams["n"].to_numpy(), table_mb)
@@ -125,26 +128,26 @@ def _compile(languages: list[str], which: np.ndarray, grams: np.ndarray, n: np.n
     room = table_mb * 2**20 // (4 * SYMBOLS * max(1, len(languages)))
     context, symbol = grams // SYMBOLS, grams % SYMBOLS
     # Rows of `odds` hold, by language and symbol, the probabilities in one context; row 0 is the empty one.
-    odds = np.full((1, len(languages), SYMBOLS), 1 / SYMBOLS)
-    made = [_blend(odds, np.zeros(len(grams), np.int64), which, symbol, n)]
-    parent = np.zeros(1, np.int64)
-    total = 1
+    odds = np.full((1, len(languages), SYMBOLS), 1 / SYMBOLS, np.float32)
+    odds = _blend(odds, np.zeros(len(grams), np.int64), which, symbol, n)
+    parent = np.zeros(1, np.int32)
     for order in (1, 2, 3):
-        suffix = context % SYMBOLS**order
-        weight = np.bincount(suffix, n, SYMBOLS**order)
-        seen = np.flatnonzero(weight)
-        seen = np.sort(seen[np.argsort(-weight[seen], kind="stable")][: max(0, room - total)])
-        up = parent[seen % SYMBOLS ** (order - 1)]
-        here = np.full(SYMBOLS**order, -1, np.int64)
-        here[seen] = np.arange(len(seen))
-        chosen = here[suffix] >= 0
-        base = np.concatenate(made)[up]
-        made.append(_blend(base, here[suffix][chosen], which[chosen], symbol[chosen], n[chosen]))
+        codes, at = np.unique(context % SYMBOLS**order, return_inverse=True)
+        kept = np.sort(np.argsort(-np.bincount(at, n), kind="stable")[: max(0, room - len(odds))])
+        row = np.full(len(codes), -1)
+        row[kept] = np.arange(len(kept))
+        chosen = np.flatnonzero(row[at] >= 0)
+        chosen = chosen[np.argsort(row[at[chosen]], kind="stable")]
+        up, rows = parent[codes[kept] % SYMBOLS ** (order - 1)], row[at[chosen]]
+        made = [odds]
+        for begin in range(0, len(kept), 512):
+            mine = chosen[slice(*np.searchsorted(rows, [begin, begin + 512]))]
+            made.append(_blend(odds[up[begin : begin + 512]], row[at[mine]] - begin, which[mine], symbol[mine], n[mine]))
         parent = np.tile(parent, SYMBOLS)
-        parent[seen] = total + np.arange(len(seen))
-        total += len(seen)
-    bits = -np.log2(np.concatenate(made)).transpose(0, 2, 1)
-    return LanguageModel(languages, parent.astype(np.int32), np.ascontiguousarray(bits.reshape(-1, len(languages)), np.float32))
+        parent[codes[kept]] = len(odds) + np.arange(len(kept))
+        odds = np.concatenate(made)
+    bits = np.ascontiguousarray(-np.log2(odds).transpose(0, 2, 1)).reshape(-1, len(languages))
+    return LanguageModel(languages, parent.astype(np.min_scalar_type(len(odds))), bits)
 
 
 def _blend(shorter: np.ndarray, row: np.ndarray, which: np.ndarray, symbol: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -157,7 +160,7 @@ def _blend(shorter: np.ndarray, row: np.ndarray, which: np.ndarray, symbol: np.n
     left = rest.sum(2, keepdims=True)
     escape = np.where(left > 0, distinct / np.maximum(total + distinct, 1), 0)
     blended = np.where(seen, counts / np.maximum(total, 1) * (1 - escape), rest / np.where(left > 0, left, 1) * escape)
-    return np.where(total > 0, blended, shorter)
+    return np.where(total > 0, blended, shorter).astype(np.float32)
 
 
 def _identify(shared):
