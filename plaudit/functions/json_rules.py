@@ -15,8 +15,18 @@ INT32_MAX = 2**31 - 1
 
 
 def parse(text: Column) -> Column:
-    """The text as a VARIANT, or null when it is not valid JSON or repeats a key."""
-    return F.call_function("try_parse_json", text)
+    """The text as a VARIANT, or null when it is not valid JSON or repeats a key.
+
+    The parser stops after the first value. Text behind it shows when the whole is put
+    inside an array and inside an object: no text but a single value fits both.
+    """
+
+    def parsed(value: Column) -> Column:
+        return F.call_function("try_parse_json", value)
+
+    in_array = parsed(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = parsed(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), parsed(text))
 
 
 def type_of(variant: Column) -> Column:

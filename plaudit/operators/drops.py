@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -452,7 +452,9 @@ def _positions(analysed: DataFrame) -> DataFrame:
 
 def initial_baseline(analysed: DataFrame, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """Per product: rows in the initial baseline and their weighted mean (unrounded)."""
-    first = _positions(analysed).where(F.col("review_pos") <= settings.baseline)
+    order = Window.partitionBy("product").orderBy(*ORDER_KEY)
+    rows = analysed.select("product", *ORDER_KEY, "sentiment_score", "weight_cents")
+    first = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= settings.baseline)
     return _baseline_sums(first).select(
         "product",
         "baseline_reviews",
@@ -470,7 +472,7 @@ def _baseline_sums(first: DataFrame) -> DataFrame:
     )
 
 
-def _full_windows(analysed: DataFrame, settings: DetectorSettings, positioned: DataFrame | None = None) -> DataFrame:
+def _full_windows(analysed: DataFrame, settings: DetectorSettings) -> DataFrame:
     """Per row at position ``n >= B + W``: sums and bodies of rows ``n - W + 1 .. n``.
 
     Each row after the baseline is copied to the ``W`` windows it belongs to, and
@@ -478,7 +480,7 @@ def _full_windows(analysed: DataFrame, settings: DetectorSettings, positioned: D
     spread over many keys.
     """
     b, w = settings.baseline, settings.window
-    positioned = (positioned if positioned is not None else _positions(analysed)).where(F.col("review_pos") > b)
+    positioned = _positions(analysed).where(F.col("review_pos") > b)
     copies = positioned.select(
         "product",
         "review_pos",
@@ -525,12 +527,23 @@ def recent_window(analysed: DataFrame, settings: DetectorSettings = DetectorSett
 
 
 def drop_percentage(analysed: DataFrame, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
-    """Each full window against the product's initial baseline (when it has ``B`` rows)."""
-    positioned = _positions(analysed)
-    windows = _full_windows(analysed, settings, positioned)
-    first = positioned.where(F.col("review_pos") <= settings.baseline)
-    base = _baseline_sums(first).where(F.col("baseline_reviews") == settings.baseline)
-    joined = windows.join(base, "product", "inner")
+    """Each full window against the product's initial baseline (when it has ``B`` rows).
+
+    A window's sums are the difference of two running totals ``W`` rows apart.
+    """
+    b, w = settings.baseline, settings.window
+    sums = {"_sc": F.col("sentiment_score").cast("long") * F.col("weight_cents"), "_c": F.col("weight_cents")}
+    rows = analysed.select(*ORDER_KEY, "product", "sentiment_score", "weight_cents")
+    totals = running_totals(rows, "product", ORDER_KEY, sums, position="review_pos")
+    totals = totals.select("product", "review_pos", "_sc", "_c")
+    back = totals.select("product", (F.col("review_pos") + w).alias("review_pos"), F.col("_sc").alias("_sc0"), F.col("_c").alias("_c0"))
+    base = totals.where(F.col("review_pos") == b).select("product", F.col("_sc").alias("_bsc"), F.col("_c").alias("_bc"))
+    joined = (
+        totals.where(F.col("review_pos") >= b + w)
+        .join(back, ["product", "review_pos"])
+        .join(base, "product")
+        .select("*", (F.col("_sc") - F.col("_sc0")).alias("_wsc"), (F.col("_c") - F.col("_c0")).alias("_wc"))
+    )
     bs, bc = F.col("_bsc").cast("decimal(38,0)"), F.col("_bc").cast("decimal(38,0)")
     ws, wc = F.col("_wsc").cast("decimal(38,0)"), F.col("_wc").cast("decimal(38,0)")
     defined = (bc != 0) & (wc != 0) & (bs != 0)

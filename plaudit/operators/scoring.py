@@ -313,11 +313,12 @@ def first_messages(
     decoded: DataFrame,
     scoring: ScoringSettings = ScoringSettings(),
     weights: WeightSettings = WeightSettings(),
+    with_body: bool = True,
 ) -> DataFrame:
     """Per window and id, the earliest decoded message in arrival order, with its weight."""
     order = F.struct("msg_time", "msg_partition", "msg_offset")
     payload = F.struct(
-        F.col("body"),
+        *([F.col("body")] if with_body else []),
         F.col("timestamp"),
         weight_cents(F.col("verified_purchase"), F.col("reviewer_reputation"), weights).alias("weight_cents"),
         F.col("product").alias("declared_product"),
@@ -337,13 +338,15 @@ def join_originals(
     decoded: DataFrame,
     scoring: ScoringSettings = ScoringSettings(),
     weights: WeightSettings = WeightSettings(),
+    with_body: bool = True,
 ) -> DataFrame:
     """Each parsed item joined to the first review of its own window with the same id.
 
     Unmatched items keep null body and time and weight 1.0. Extra columns
     (``weight_cents``, declared product and sentiment, reputation) serve later jobs.
+    Jobs that show no text leave the bodies out of the shuffle and the output.
     """
-    firsts = first_messages(decoded, scoring, weights)
+    firsts = first_messages(decoded, scoring, weights, with_body)
     joined = items.join(firsts, ["window_start", "id"], "left")
     first = F.col("_first")
     matched = first.isNotNull()
@@ -357,7 +360,7 @@ def join_originals(
         "product",
         "sentiment_score",
         matched.alias("matched"),
-        first["body"].alias("body"),
+        *([first["body"].alias("body")] if with_body else []),
         first["timestamp"].alias("timestamp"),
         (cents.cast("double") / 100.0).alias("weight"),
         cents.alias("weight_cents"),

@@ -16,7 +16,7 @@ from plaudit.sources import stores
 
 def product_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One running-score snapshot per analysed review."""
-    return ranking.product_ranking(inputs.analysed(spark, tables_dir))
+    return ranking.product_ranking(inputs.scores(spark, tables_dir))
 
 
 def append_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def weighted_score_trend(spark: SparkSession, tables_dir: str, products=None) ->
 
 
 def initial_baseline(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
-    return drops.initial_baseline(inputs.analysed(spark, tables_dir), settings)
+    return drops.initial_baseline(inputs.scores(spark, tables_dir), settings)
 
 
 def recent_window(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
@@ -51,7 +51,7 @@ def recent_window(spark: SparkSession, tables_dir: str, settings: DetectorSettin
 
 
 def drop_percentage(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
-    return drops.drop_percentage(inputs.analysed(spark, tables_dir), settings)
+    return drops.drop_percentage(inputs.scores(spark, tables_dir), settings)
 
 
 def severity(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
@@ -60,7 +60,7 @@ def severity(spark: SparkSession, tables_dir: str, settings: DetectorSettings =
 
 def detect_drops(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """Every drop alert of every product, with trigger and alert time."""
-    return drops.detect_drops(inputs.analysed(spark, tables_dir), settings)
+    return drops.detect_drops(inputs.scores(spark, tables_dir), settings)
 
 
 def idle_recheck(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
@@ -69,7 +69,7 @@ def idle_recheck(spark: SparkSession, tables_dir: str, settings: DetectorSetting
 
 
 def _trace(spark: SparkSession, tables_dir: str, settings: DetectorSettings) -> DataFrame:
-    return drops.detector_trace(inputs.analysed(spark, tables_dir), settings)
+    return drops.detector_trace(inputs.scores(spark, tables_dir), settings)
 
 
 def adaptive_baseline(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
@@ -129,6 +129,12 @@ def merged_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettin
     return stores.upsert_alerts(inputs.read(spark, tables_dir, "alert_store"), summarized_alerts(spark, tables_dir, settings))
 
 
+def merged_alert_values(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
+    """The merged alerts for reports that show no summary, without asking the summary model."""
+    alerts = detect_drops(spark, tables_dir, settings).withColumn("summary", F.lit(None).cast("string"))
+    return stores.upsert_alerts(inputs.read(spark, tables_dir, "alert_store"), alerts).drop("summary")
+
+
 def upsert_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """Merge the month's alerts into a stored alerts table seeded from the alert
     store, through the batch sink, and read it back."""
@@ -149,7 +155,7 @@ def upsert_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettin
 
 
 def active_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.active_alerts(merged_alerts(spark, tables_dir))
+    return reports.active_alerts(merged_alert_values(spark, tables_dir))
 
 
 def alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,11 +163,11 @@ def alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.alert_before_after(merged_alerts(spark, tables_dir))
+    return reports.alert_before_after(merged_alert_values(spark, tables_dir))
 
 
 def drop_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.drop_ranking(merged_alerts(spark, tables_dir))
+    return reports.drop_ranking(merged_alert_values(spark, tables_dir))
 
 
 def alert_annotations(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:

@@ -28,7 +28,7 @@ def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The credibility weight of every decoded message."""
-    decoded = inputs.decoded(spark, tables_dir)
+    decoded = inputs.decoded_fields(spark, tables_dir, "id", "verified_purchase", "reviewer_reputation")
     return decoded.select(
         "msg_partition", "msg_offset", "id", weight(F.col("verified_purchase"), F.col("reviewer_reputation")).alias("weight")
     )
@@ -44,11 +44,12 @@ def encode_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.encode_reviews(inputs.read(spark, tables_dir, "review_store"))
 
 
-def merged_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merged_reviews(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The stored reviews after merging the month's decoded messages (computed, not
-    written). The merge keeps the last message per id, so copies need no collapsing."""
+    written), all columns or ``id`` and the named ones. The merge keeps the last message
+    per id, so copies need no collapsing."""
     decoded = inputs.decoded(spark, tables_dir, collapse_copies=False)
-    return stores.upsert_reviews(inputs.read(spark, tables_dir, "review_store"), decoded)
+    return stores.upsert_reviews(inputs.read(spark, tables_dir, "review_store"), decoded, ["id", *columns] if columns else None)
 
 
 def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,20 +89,20 @@ def init_tables(spark: SparkSession, tables_dir: str, reset: bool = False) -> Da
 
 
 def total_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.total_reviews(merged_reviews(spark, tables_dir))
+    return reports.total_reviews(merged_reviews(spark, tables_dir, "product"))
 
 
 def sentiment_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sentiment_ratio(merged_reviews(spark, tables_dir))
+    return reports.sentiment_ratio(merged_reviews(spark, tables_dir, "sentiment"))
 
 
 def sentiment_breakdown(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:
-    return reports.sentiment_breakdown(merged_reviews(spark, tables_dir), products)
+    return reports.sentiment_breakdown(merged_reviews(spark, tables_dir, "product", "sentiment"), products)
 
 
 def product_weight_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per declared product of the stored reviews: verified share, mean reputation and weight."""
-    reviews = merged_reviews(spark, tables_dir)
+    reviews = merged_reviews(spark, tables_dir, "product", "reviewer_reputation", "verified_purchase")
     n = F.count(F.lit(1))
     return reviews.groupBy("product").agg(
         n.alias("reviews"),
@@ -132,7 +133,7 @@ def duplicate_review_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per declared product: message count, exact share later than a minute, and
     approximate median and tail lags (mergeable sketches, no sort of all lags)."""
-    decoded = inputs.decoded(spark, tables_dir)
+    decoded = inputs.decoded_fields(spark, tables_dir, "product", "msg_time", "timestamp")
     lag = F.unix_millis("msg_time") - F.unix_millis("timestamp")
     lagged = decoded.select("product", lag.alias("lag"))
     n = F.count(F.lit(1))
@@ -158,7 +159,7 @@ def approx_distinct_reviews(spark: SparkSession, tables_dir: str, lg_k: int = 14
     small groups stay in the sketch's exact list mode, large ones have about
     ``1.04 / sqrt(2 ** lg_k)`` relative error (0.8 % at the default).
     """
-    decoded = inputs.decoded(spark, tables_dir)
+    decoded = inputs.decoded_fields(spark, tables_dir, "product", "msg_time", "id")
     per_day = decoded.groupBy("product", utc_day(F.col("msg_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).alias("_est"),

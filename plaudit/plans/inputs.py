@@ -44,6 +44,14 @@ def decoded(spark: SparkSession, tables_dir: str, collapse_copies: bool = True)
     return topic.decoded_only(classified(spark, tables_dir, collapse_copies))
 
 
+def decoded_fields(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Some fields of the decoded reviews, one row per message.
+
+    Copies are removed after decoding, so only these fields are shuffled."""
+    keys = ["msg_partition", "msg_offset"]
+    return decoded(spark, tables_dir, collapse_copies=False).select(*keys, *fields).dropDuplicates(keys)
+
+
 def answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "scoring_answers")
 
@@ -57,11 +65,12 @@ def joined_items(
     tables_dir: str,
     settings: ScoringSettings = ScoringSettings(),
     weights: WeightSettings = WeightSettings(),
+    with_body: bool = True,
 ) -> DataFrame:
     """Every parsed item joined back to its window's first review with the same id."""
     items = scoring.explode_items(parsed_answers(spark, tables_dir))
     # The join keeps the first message of each (window, id); copies cannot change it.
-    return scoring.join_originals(items, decoded(spark, tables_dir, collapse_copies=False), settings, weights)
+    return scoring.join_originals(items, decoded(spark, tables_dir, collapse_copies=False), settings, weights, with_body)
 
 
 def analysed(
@@ -69,6 +78,12 @@ def analysed(
     tables_dir: str,
     settings: ScoringSettings = ScoringSettings(),
     weights: WeightSettings = WeightSettings(),
+    with_body: bool = True,
 ) -> DataFrame:
     """The analysed log with the extra columns (weight in hundredths, declared fields)."""
-    return scoring.analysed_rows(joined_items(spark, tables_dir, settings, weights))
+    return scoring.analysed_rows(joined_items(spark, tables_dir, settings, weights, with_body))
+
+
+def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analysed log without the review texts."""
+    return analysed(spark, tables_dir, with_body=False)

@@ -16,7 +16,7 @@ from plaudit.sources import stores
 
 def batch_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded reviews grouped into 30-second arrival windows."""
-    return scoring.batch_reviews(inputs.decoded(spark, tables_dir))
+    return scoring.batch_reviews(inputs.decoded_fields(spark, tables_dir, "msg_time", "id"))
 
 
 def build_requests(spark: SparkSession, tables_dir: str, template: str = scoring.DEFAULT_TEMPLATE) -> DataFrame:
@@ -61,13 +61,16 @@ def scoring_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scoring_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window: what was sent to the model and what came back usable."""
     parsed = materialize(inputs.parsed_answers(spark, tables_dir))
-    decoded = materialize(inputs.decoded(spark, tables_dir))
-    joined = scoring.join_originals(scoring.explode_items(parsed), decoded)
+    decoded = materialize(inputs.decoded(spark, tables_dir, collapse_copies=False).drop("body"))
+    joined = scoring.join_originals(scoring.explode_items(parsed), decoded, with_body=False)
     return scoring.scoring_loss_audit(decoded, parsed, joined)
 
 
-def merged_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored analysis table (computed, not written): last analysed row per id."""
+def merged_analysis(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The stored analysis table (computed, not written): last analysed row per id, all
+    columns or ``id`` and the named ones without the texts."""
+    if columns:
+        return stores.upsert_analysis(inputs.scores(spark, tables_dir), ["id", *columns])
     return stores.upsert_analysis(inputs.analysed(spark, tables_dir))
 
 
@@ -102,19 +105,20 @@ def lowest_weight_reviews(spark: SparkSession, tables_dir: str, products=None) -
 
 
 def raw_scores(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:
-    return reports.raw_scores(merged_analysis(spark, tables_dir), products)
+    return reports.raw_scores(merged_analysis(spark, tables_dir, "product", "sentiment_score", "timestamp"), products)
 
 
 def rolling_average(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:
-    return reports.rolling_average(merged_analysis(spark, tables_dir), products)
+    return reports.rolling_average(merged_analysis(spark, tables_dir, "product", "sentiment_score", "timestamp"), products)
 
 
 def weighted_vs_unweighted(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:
-    return reports.weighted_vs_unweighted(merged_analysis(spark, tables_dir), products)
+    return reports.weighted_vs_unweighted(merged_analysis(spark, tables_dir, "product", "sentiment_score", "weight"), products)
 
 
 def reputation_vs_score(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:
-    return reports.reputation_vs_score(merged_reviews(spark, tables_dir), merged_analysis(spark, tables_dir), products)
+    reviews = merged_reviews(spark, tables_dir, "reviewer_reputation")
+    return reports.reputation_vs_score(reviews, merged_analysis(spark, tables_dir, "product", "sentiment_score"), products)
 
 
 def reputation_score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +128,7 @@ def reputation_score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def declared_vs_inferred_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per declared product: analysed rows and how many the model gave the same product."""
-    rows = inputs.analysed(spark, tables_dir)
+    rows = inputs.scores(spark, tables_dir)
     n = F.count(F.lit(1))
     agree = F.sum(F.when(F.col("product") == F.col("declared_product"), 1).otherwise(0)).cast("long")
     return rows.groupBy(F.col("declared_product")).agg(n.alias("scored"), agree.alias("agreeing")).select(
@@ -134,7 +138,7 @@ def declared_vs_inferred_products(spark: SparkSession, tables_dir: str) -> DataF
 
 def daily_product_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per inferred product and UTC day of the review time: count and mean scores."""
-    rows = inputs.analysed(spark, tables_dir)
+    rows = inputs.scores(spark, tables_dir)
     n = F.count(F.lit(1))
     sc = F.sum(F.col("sentiment_score").cast("long") * F.col("weight_cents"))
     c = F.sum("weight_cents")
@@ -147,7 +151,7 @@ def daily_product_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per inferred product: row count and approximate score quartiles."""
-    rows = inputs.analysed(spark, tables_dir)
+    rows = inputs.scores(spark, tables_dir)
     q = F.percentile_approx("sentiment_score", [0.25, 0.5, 0.75], accuracy)
     return rows.groupBy("product").agg(F.count(F.lit(1)).alias("scored"), q.alias("_q")).select(
         "product",
@@ -160,7 +164,7 @@ def score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000
 
 def sentiment_score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared sentiment against bands of the model's score, with shares per sentiment."""
-    rows = inputs.analysed(spark, tables_dir)
+    rows = inputs.scores(spark, tables_dir)
     s = F.col("sentiment_score")
     band = (
         F.when(s.between(1, 33), "low").when(s.between(34, 66), "mid").when(s.between(67, 100), "high").otherwise("out")

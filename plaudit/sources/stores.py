@@ -88,19 +88,22 @@ ALERT_CHANGE_COLUMNS = [*[c for c in _names(ALERTS_SCHEMA) if c != "first_detect
 def latest_per_key(rows: DataFrame, key: str, order: Column, columns: list[str]) -> DataFrame:
     """The row with the greatest ``order`` for each ``key`` (one shuffle by key,
     with partial aggregation before it)."""
+    if columns == [key]:
+        return rows.select(key).distinct()
     payload = F.struct(*[F.col(c) for c in columns if c != key])
     picked = rows.groupBy(key).agg(F.max_by(payload, order).alias("_row"))
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in columns if c != key]).select(*columns)
 
 
-def upsert_reviews(store: DataFrame, decoded: DataFrame) -> DataFrame:
+def upsert_reviews(store: DataFrame, decoded: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Merge decoded messages into the stored reviews by id.
 
     A new id is inserted; for a known id the last message in arrival order
     ``(msg_time, msg_partition, msg_offset)`` replaces every other column. Stored
-    rows that no message carries stay as they are.
+    rows that no message carries stay as they are. ``columns`` (with ``id`` first)
+    limits what is shuffled and returned.
     """
-    cols = _names(REVIEWS_SCHEMA)
+    cols = columns or _names(REVIEWS_SCHEMA)
     current = store.select(
         *cols,
         F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("t"),
@@ -114,9 +117,11 @@ def upsert_reviews(store: DataFrame, decoded: DataFrame) -> DataFrame:
     return latest_per_key(current.unionByName(incoming), "id", F.col("_order"), cols)
 
 
-def upsert_analysis(analysed: DataFrame) -> DataFrame:
-    """The stored analysis: per id, its last analysed row in processing order."""
-    cols = _names(ANALYSIS_SCHEMA)
+def upsert_analysis(analysed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The stored analysis: per id, its last analysed row in processing order.
+
+    ``columns`` (with ``id`` first) limits what is shuffled and returned."""
+    cols = columns or _names(ANALYSIS_SCHEMA)
     order = F.struct("window_start", "answer_id", "item_pos")
     return latest_per_key(analysed, "id", order, cols)
 

@@ -13,6 +13,7 @@ from plaudit.plans import detection, ingest, scoring
 from plaudit.streaming import alerts, ranking
 from plaudit.streaming import ingest as ingest_stream
 from plaudit.streaming import scoring as scoring_stream
+from plaudit.streaming import topic as topic_stream
 
 FILES = 5
 
@@ -97,3 +98,22 @@ def test_downstream_streams_resume_across_scoring_batches(spark, split_tables, s
     alerts.finish_replay(alert_outputs, alerts.DetectorSettings(), 10**6)
     _same(tables.read("product_ranking"), detection.product_ranking(spark, sf001))
     _same(alert_outputs.tables.read("product_alerts"), detection.upsert_alerts(spark, sf001))
+
+
+def test_late_files_are_not_dropped(spark, sf001, tmp_path):
+    """Newest messages first, one file per micro-batch: every message still counts."""
+    from pyspark.sql import functions as F
+
+    shutil.copy(f"{sf001}/product_catalog.parquet", tmp_path / "product_catalog.parquet")
+    messages = spark.read.parquet(f"{sf001}/review_messages.parquet")
+    cuts = messages.selectExpr("percentile(unix_micros(msg_time), array(0.33, 0.66)) AS c").first().c
+    time = F.unix_micros("msg_time")
+    parts = [messages.where(time > cuts[1]), messages.where((time > cuts[0]) & (time <= cuts[1])), messages.where(time <= cuts[0])]
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "review_messages.parquet"))
+        newest = max((tmp_path / "review_messages.parquet").glob("*.parquet"), key=os.path.getctime)
+        os.utime(newest, (1_000_000 + 1000 * k,) * 2)
+    counts = ingest_stream.review_volume_stream(spark, str(tmp_path), max_files_per_trigger=1)
+    assert counts.agg(F.sum("messages")).first()[0] == ingest.decode_reviews(spark, sf001).count()
+    rows = topic_stream.read_review_stream(spark, str(tmp_path), max_files_per_trigger=1)
+    assert rows.count() == messages.select("msg_partition", "msg_offset").distinct().count()

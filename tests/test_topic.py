@@ -22,6 +22,8 @@ CASES = [
     ("ping", "malformed json"),
     ('{"id":1,"product":"GTA_6"', "malformed json"),
     ("[1, 2]", "not a json object"),
+    *((GOOD + rest, "malformed json") for rest in (" xyz", GOOD, "}", ",", "]", ' , "id": 1')),
+    (GOOD + " \n", None),
     ('{"id":1,"id":2,"product":"GTA_6","sentiment":"POSITIVE","body":"b","timestamp":1}', "repeated key"),
     ('{"id":1,"product":"GTA_6","sentiment":"POSITIVE","body":"b","timestamp":1,"extra":0}', "unknown key"),
     ('{"id":1.0,"product":"GTA_6","sentiment":"POSITIVE","body":"b","timestamp":1}', "id not an integer"),
