@@ -146,7 +146,7 @@ def _compile(languages: list[str], which: np.ndarray, grams: np.ndarray, n: np.n
         parent = np.tile(parent, SYMBOLS)
         parent[codes[kept]] = len(odds) + np.arange(len(kept))
         odds = np.concatenate(made)
-    bits = np.ascontiguousarray(-np.log2(odds).transpose(0, 2, 1)).reshape(-1, len(languages))
+    bits = np.ascontiguousarray(-np.log2(odds).transpose(0, 2, 1)).reshape(len(odds) * SYMBOLS, len(languages))
     return LanguageModel(languages, parent.astype(np.min_scalar_type(len(odds))), bits)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from plaudit.llm.words import WHITESPACE, Words, chunks, strings
 
 #: Text per block of documents and per range of the sketch; they bound what a task holds.
-BLOCK_BYTES, RANGE_BYTES = 16 << 20, 24 << 20
+BLOCK_BYTES, RANGE_BYTES = 8 << 20, 24 << 20
 #: Cells of a range are numbered with so many bits, about ten for each run in it.
 CELL_BITS = 26
 

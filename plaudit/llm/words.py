@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; bounds a task's memory. A longer text is taken alone, whole.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 WHITESPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Everything in ASCII but digits and letters.
