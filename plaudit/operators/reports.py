@@ -24,33 +24,19 @@ def _only(df: DataFrame, products: Sequence[str] | None, column: str = "product"
     return df if products is None else df.where(F.col(column).isin(list(products)))
 
 
-def latest_snapshots(rankings: DataFrame) -> DataFrame:
-    """Each product's ranking rows at its greatest review timestamp (ties kept).
-
-    The per-product maximum is a small aggregate; the semi join against it is
-    broadcast by adaptive execution, so no product's history meets in one task.
-    """
-    latest = rankings.groupBy("product").agg(F.max("timestamp").alias("_latest"))
-    return rankings.join(
-        latest,
-        (rankings["product"] == latest["product"]) & (rankings["timestamp"] == latest["_latest"]),
-        "left_semi",
-    )
-
-
-def product_health(rankings: DataFrame) -> DataFrame:
+def product_health(latest: DataFrame) -> DataFrame:
+    """Weighted scores, best first, of the snapshots at each product's latest review time."""
     return (
-        latest_snapshots(rankings)
-        .select("product", "smart_weighted_score", "total_reviews")
+        latest.select("product", "smart_weighted_score", "total_reviews")
         .orderBy(F.desc_nulls_last("smart_weighted_score"), "product", "total_reviews")
         .select("product", "smart_weighted_score")
     )
 
 
-def product_leaderboard(rankings: DataFrame) -> DataFrame:
+def product_leaderboard(latest: DataFrame) -> DataFrame:
+    """All scores, best first, of the snapshots at each product's latest review time."""
     return (
-        latest_snapshots(rankings)
-        .select(
+        latest.select(
             "product",
             "total_reviews",
             round1(F.col("average_score")).alias("average_score"),

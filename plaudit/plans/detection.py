@@ -31,11 +31,11 @@ def append_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.product_health(product_ranking(spark, tables_dir))
+    return reports.product_health(ranking.product_ranking(inputs.scores(spark, tables_dir), latest_only=True))
 
 
 def product_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.product_leaderboard(product_ranking(spark, tables_dir))
+    return reports.product_leaderboard(ranking.product_ranking(inputs.scores(spark, tables_dir), latest_only=True))
 
 
 def weighted_score_trend(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:
