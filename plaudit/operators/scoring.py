@@ -8,7 +8,7 @@ a model item can only match a review of its own window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from plaudit.functions import json_rules as J
 from plaudit.functions import weight_cents
-from plaudit.operators.keywords import AliasMatcher, catalog_aliases, score_expr
+from plaudit.operators.keywords import catalog_aliases, product_expr, score_expr
 from plaudit.session import ship_package, spread
 from plaudit.settings import ScoringSettings, WeightSettings
 
@@ -206,9 +206,11 @@ def _catalog_code_literal(catalog: DataFrame) -> Column | None:
     return F.array(*[F.lit(c) for c in sorted(codes)]) if codes else F.array().cast("array<string>")
 
 
-def parse_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
+def parse_answers(answers: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Answer-level parse: each answer with its item array and whether it is usable.
 
+    ``keep`` names further columns of ``answers`` to return.
+
     Usable means the envelope is a JSON object whose ``content`` is a non-empty
     array whose first element's ``text`` is a string holding a JSON array of
     objects with exactly ``id`` (integer), ``product`` (a catalog code) and
@@ -224,6 +226,7 @@ def parse_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
         "answer_id",
         "window_start",
         "answered_at",
+        *keep,
         env.alias("_env"),
     )
     env_c = F.col("_env")
@@ -234,6 +237,7 @@ def parse_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
         "answer_id",
         "window_start",
         "answered_at",
+        *keep,
         F.when(envelope_ok, items_v).alias("_items_v"),
     )
     items_c = F.col("_items_v")
@@ -242,6 +246,7 @@ def parse_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
         "answer_id",
         "window_start",
         "answered_at",
+        *keep,
         F.when(J.is_array(items_c), as_array).alias("_items"),
     )
 
@@ -254,19 +259,20 @@ def parse_answers(answers: DataFrame, catalog: DataFrame) -> DataFrame:
         return shape & F.array_contains(codes, product)
 
     usable = F.coalesce(F.col("_items").isNotNull() & F.forall("_items", item_ok), F.lit(False))
-    checked = staged.select("answer_id", "window_start", "answered_at", "_items", usable.alias("usable"))
+    checked = staged.select("answer_id", "window_start", "answered_at", *keep, "_items", usable.alias("usable"))
     if codes is None:
-        checked = _drop_unknown_products(checked, catalog)
+        checked = _drop_unknown_products(checked, catalog, keep)
     return checked.select(
         "answer_id",
         "window_start",
         "answered_at",
+        *keep,
         "usable",
         F.when(F.col("usable"), F.col("_items")).alias("items"),
     )
 
 
-def _drop_unknown_products(checked: DataFrame, catalog: DataFrame) -> DataFrame:
+def _drop_unknown_products(checked: DataFrame, catalog: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Mark answers unusable when an item names a product outside a large catalog."""
     products = checked.select(
         "answer_id", F.explode_outer(F.when(F.col("usable"), F.col("_items"))).alias("_item")
@@ -276,7 +282,7 @@ def _drop_unknown_products(checked: DataFrame, catalog: DataFrame) -> DataFrame:
     codes = catalog.select(F.col("product_code").alias("_product")).distinct()
     bad = products.join(codes, "_product", "left_anti").select("answer_id").distinct().withColumn("_bad", F.lit(True))
     return checked.join(bad, "answer_id", "left").select(
-        "answer_id", "window_start", "answered_at", "_items",
+        "answer_id", "window_start", "answered_at", *keep, "_items",
         (F.col("usable") & F.col("_bad").isNull()).alias("usable"),
     )
 
@@ -460,29 +466,10 @@ def scoring_loss_audit(
 
 def keyword_stand_in_scoring(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
     """Score decoded reviews with the keyword stand-in (product and score per message)."""
-    ship_package(decoded.sparkSession)
-    aliases = catalog_aliases(catalog)
-    product_of = _alias_udf(aliases)
     return decoded.select(
         "msg_partition",
         "msg_offset",
         "id",
-        product_of(F.col("body")).alias("product"),
+        product_expr(F.col("body"), catalog).alias("product"),
         score_expr(F.col("body")).alias("sentiment_score"),
     )
-
-
-_MATCHERS: dict[int, AliasMatcher] = {}
-
-
-def _alias_udf(aliases: list[tuple[str, str]]):
-    key = hash(tuple(aliases))
-
-    @F.pandas_udf(T.StringType())
-    def product_of(bodies: pd.Series) -> pd.Series:
-        matcher = _MATCHERS.get(key)
-        if matcher is None:
-            matcher = _MATCHERS[key] = AliasMatcher(aliases)
-        return pd.Series([matcher.product_of(b) for b in bodies], dtype="object")
-
-    return product_of
