@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plaudit.functions import utc_day, weight, weight_cents
 from plaudit.operators import reports, scoring
 from plaudit.plans import inputs
-from plaudit.session import fresh_folder
+from plaudit.session import fresh_folder, written
 from plaudit.sources import stores, topic
 
 
@@ -22,8 +22,9 @@ def decode_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message that does not decode, with its raw value and a reason."""
-    return topic.rejects_only(inputs.classified(spark, tables_dir))
+    """Write every message that does not decode, with its raw value and a reason, to a
+    rejects table and read it back."""
+    return written(topic.rejects_only(inputs.classified(spark, tables_dir)), "rejects")
 
 
 def review_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +41,11 @@ def keyword_stand_in_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored reviews as unkeyed JSON topic messages."""
-    return topic.encode_reviews(inputs.read(spark, tables_dir, "review_store"))
+    """Publish the stored reviews as unkeyed JSON messages to a topic export, and read
+    them back with the ids they hold."""
+    path = f"{fresh_folder(spark, 'published')}/messages"
+    topic.export_reviews(topic.encode_reviews(inputs.read(spark, tables_dir, "review_store")), path)
+    return spark.read.text(path).select(F.get_json_object("value", "$.id").cast("long").alias("id"), "value")
 
 
 def merged_reviews(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:

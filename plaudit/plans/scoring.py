@@ -10,7 +10,7 @@ from plaudit.functions import utc_day
 from plaudit.operators import reports, scoring
 from plaudit.plans import inputs
 from plaudit.plans.ingest import DECODED_REVIEWS_SQL, STORED_REVIEWS_SQL, merged_reviews
-from plaudit.session import fresh_folder, materialize
+from plaudit.session import fresh_folder, materialize, written
 from plaudit.sources import stores
 
 
@@ -46,16 +46,18 @@ def join_originals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analysed_review_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Matched, weighted model items: the log every downstream job reads."""
-    return scoring.analysed_review_log(inputs.joined_items(spark, tables_dir))
+    """Write the matched, weighted model items as the log every downstream job reads,
+    the unmatched ones beside it as rejects, and read the log back."""
+    return scoring.analysed_review_log(written(inputs.joined_items(spark, tables_dir), "analysed-log", "matched"))
 
 
 def scoring_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unusable answers and items that match no review of their window."""
+    """Write unusable answers and items that match no review of their window to a
+    rejects table and read it back."""
     parsed = materialize(inputs.parsed_answers(spark, tables_dir))
     items = scoring.explode_items(parsed)
     joined = scoring.join_originals(items, inputs.decoded(spark, tables_dir))
-    return scoring.scoring_rejects(parsed, joined)
+    return written(scoring.scoring_rejects(parsed, joined), "scoring-rejects")
 
 
 def scoring_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

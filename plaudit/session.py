@@ -114,6 +114,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def written(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table in the shared folder and read it back."""
+    path = f"{fresh_folder(df.sparkSession, purpose)}/table.parquet"
+    (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
     shared checkpoint folder.
