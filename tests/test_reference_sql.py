@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import reference as R
-from plaudit.plans import detection, ingest, scoring
+from plaudit.plans import audits, detection, ingest, scoring
 
 CASES = [
     ("decode_reviews", ingest.decode_reviews, ingest.DECODED_REVIEWS_SQL, None),
@@ -44,6 +44,8 @@ CASES = [
     ("product_ranking", detection.product_ranking, detection.RUNNING_SCORES_SQL, None),
     ("product_leaderboard", detection.product_leaderboard, detection.LEADERBOARD_SQL, None),
     ("product_health", detection.product_health, detection.PRODUCT_HEALTH_SQL, None),
+    ("scoring_token_spend", audits.scoring_token_spend, audits.TOKEN_SPEND_SQL, None),
+    ("reviewer_repeat_activity", audits.reviewer_repeat_activity, audits.REPEAT_ACTIVITY_SQL, None),
 ]
 
 
