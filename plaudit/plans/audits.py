@@ -1,4 +1,4 @@
-"""Audits of what scoring costs and of who sends the same reviews again."""
+"""Audits of what scoring costs, of who sends the same reviews again, and of drop alerts."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from plaudit.functions import json_rules as J
 from plaudit.functions import utc_day
-from plaudit.operators import scoring
+from plaudit.operators import drops, scoring
+from plaudit.operators.running import running_totals
 from plaudit.plans import inputs
 from plaudit.plans.ingest import DECODED_REVIEWS_SQL
 from plaudit.plans.scoring import PARSED_ITEMS_SQL
+from plaudit.session import materialize
 
 
 def _tokens(kind: str) -> Column:
@@ -64,6 +66,38 @@ def reviewer_repeat_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("*", ((F.col("resent") + F.col("edited")) / F.col("messages")).alias("repeat_share"))
 
 
+def alert_sentiment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop alert: the share of reviews declared NEGATIVE by their senders in the
+    alert's window and before it. A higher share in the window confirms the alert; else
+    the scoring model may be wrong.
+
+    Running counts at the window's two ends give both shares, so no window is expanded.
+    """
+    analysed = materialize(inputs.scores(spark, tables_dir))
+    alerts = drops.detect_alerts(analysed)
+    ends = alerts.select("product", "alert_seq", F.explode(F.array(*[
+        F.struct(F.element_at("window_answer_ids", at).alias("answer_id"), F.element_at("window_item_pos", at).alias("item_pos"))
+        for at in (1, -1)
+    ])).alias("end")).select("product", "alert_seq", "end.*")
+    declared = analysed.select(
+        *scoring.ORDER_KEY, "product", (F.col("declared_sentiment") == "NEGATIVE").cast("long").alias("negative")
+    )
+    counts = running_totals(declared, "product", scoring.ORDER_KEY, {"negatives": F.col("negative")})
+    found = ends.join(counts, ["product", "answer_id", "item_pos"]).groupBy("product", "alert_seq").agg(
+        (F.min("position") - 1).alias("earlier"),
+        F.min(F.col("negatives") - F.col("negative")).alias("earlier_negatives"),
+        F.max("position").alias("seen"),
+        F.max("negatives").alias("seen_negatives"),
+    )
+    shares = found.select(
+        "product",
+        "alert_seq",
+        ((F.col("seen_negatives") - F.col("earlier_negatives")) / (F.col("seen") - F.col("earlier"))).alias("window_negative_share"),
+        (F.col("earlier_negatives") / F.col("earlier")).alias("earlier_negative_share"),
+    )
+    return shares.withColumn("confirmed", F.col("window_negative_share") > F.col("earlier_negative_share"))
+
+
 # Reference SQL (DuckDB): tokens per day of the scoring window.
 TOKEN_SPEND_SQL = f"""
 WITH items AS (SELECT answer_id, count(*) AS n FROM ({PARSED_ITEMS_SQL}) GROUP BY answer_id),

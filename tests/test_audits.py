@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plaudit.operators import drops
 from plaudit.operators.keywords import SCORE_TERMS
-from plaudit.plans import detection, ingest, inputs, scoring
+from plaudit.plans import audits, detection, ingest, inputs, scoring
 
 
 @pytest.fixture(scope="module")
@@ -252,3 +252,19 @@ def test_product_weight_profile(spark, sf001):
         assert row.verified_share == sum(r.verified_purchase for r in rs) / len(rs)
         assert row.average_reputation == sum(r.reviewer_reputation for r in rs) / len(rs)
         assert row.average_weight == sum(cents) / (100 * len(rs))
+
+
+def test_alert_sentiment_check(spark, sf001):
+    rows = defaultdict(list)
+    for r in sorted(inputs.scores(spark, sf001).collect(), key=lambda r: (r.window_start, r.answer_id, r.item_pos)):
+        rows[r.product].append(((r.answer_id, r.item_pos), r.declared_sentiment == "NEGATIVE"))
+    expected = {}
+    for a in drops.detect_alerts(inputs.scores(spark, sf001)).collect():
+        window = set(zip(a.window_answer_ids, a.window_item_pos, strict=True))
+        inside = [negative for key, negative in rows[a.product] if key in window]
+        first = next(i for i, (key, _) in enumerate(rows[a.product]) if key in window)
+        before = [negative for _, negative in rows[a.product][:first]]
+        shares = sum(inside) / 15, sum(before) / len(before)
+        expected[a.product, a.alert_seq] = (*shares, shares[0] > shares[1])
+    got = {(r.product, r.alert_seq): tuple(r)[2:] for r in audits.alert_sentiment_check(spark, sf001).collect()}
+    assert got == expected != {}
