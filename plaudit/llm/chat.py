@@ -81,7 +81,7 @@ def parse(formatted: str) -> list[Turn] | None:
 def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> DataFrame:
     """One row per conv_id of `turns` (conv_id, turn, role, text): conv_id, formatted, loss_spans.
 
-    Turns are in order of `turn`, equal ones by role and text; repeated rows are repeated
+    Turns are in order of `turn`, null first, equal ones by role and text; repeated rows are repeated
     turns; null roles and texts count as empty. loss_spans are the [start, end) characters
     of `formatted` that hold texts of `learned_role`, the ones to compute a loss on. Other
     columns are ignored. Rows of a conversation stream through one task in sorted order;
