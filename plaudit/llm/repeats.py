@@ -81,16 +81,19 @@ class _Runs:
 
     def _by_range(self, ranges: np.ndarray) -> list[tuple[int, int, int]]:
         """(range, begin, end) of each range that occurs in the sorted array."""
-        bounds = np.searchsorted(ranges, np.arange(self.ranges + 1, dtype=ranges.dtype))
-        return [(r, int(a), int(b)) for r, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
+        begin = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1])[: len(ranges)])
+        return list(zip(ranges[begin].tolist(), begin.tolist(), [*begin[1:].tolist(), len(ranges)][: len(begin)], strict=True))
 
     def sketch(self, docs: pa.Table) -> pa.Table:
+        """Each range's cells in use, in order, and whether a cell counts more than one here.
+
+        The upper and lower halves of the cells lie apart: the upper ones hardly change from
+        one to the next, so they take little room in a compressed shuffle.
+        """
         cells, n = np.unique(self._cells(self._of(docs)), return_counts=True)
-        rows = []
-        for r, a, b in self._by_range(cells >> np.uint64(CELL_BITS)):
-            cell = cells[a:b] & np.uint64((1 << CELL_BITS) - 1)
-            high = np.bincount((cell >> np.uint64(16)).astype(np.int64), minlength=1 << (CELL_BITS - 16))
-            rows.append((r, high.astype(np.uint32).tobytes(), cell.astype(np.uint16).tobytes(), np.packbits(n[a:b] > 1).tobytes()))
+        high = ((cells & np.uint64((1 << CELL_BITS) - 1)) >> np.uint64(16)).astype(np.uint16)
+        low, twice = cells.astype(np.uint16), n > 1
+        rows = [(r, *(x[a:b].tobytes() for x in (high, low, twice))) for r, a, b in self._by_range(cells >> np.uint64(CELL_BITS))]
         return _table(docs, rows, ["_range", "high", "low", "twice"])
 
     def repeated(self, docs: pa.Table, counted: pa.Table) -> pa.Table:
@@ -98,11 +101,8 @@ class _Runs:
         docs, ids = _in_order(docs)
         runs = self._of(docs)
         cells, cell = np.unique(self._cells(runs), return_inverse=True)
-        repeated = np.zeros(len(cells), bool)
-        where = {r: (a, b) for r, a, b in self._by_range(cells >> np.uint64(CELL_BITS))}
-        for r, bits in zip(counted["_range"].to_pylist(), counted["repeated"].to_pylist(), strict=True):
-            a, b = where[r]
-            repeated[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+        # The answers for all ranges, in order, line up with the cells.
+        repeated = _joined(counted.sort_by("_range")["repeated"], bool)
         kept = np.flatnonzero(repeated[cell])
         run, first = np.unique(runs[kept], return_index=True)
         check = (self._of(docs, seed=1)[kept[first]] >> np.uint64(32)).astype(np.uint32)
@@ -124,7 +124,7 @@ class _Runs:
             docs, ids = _in_order(docs)
             runs, owner = self._of(docs), ids[self._owner(docs)]
             _, first, run = np.unique(runs, return_index=True, return_inverse=True)
-            elsewhere = np.frombuffer(b"".join(owned["run"].to_pylist()), np.uint64)
+            elsewhere = _joined(owned["run"], np.uint64)
             removed = (owner[first[run]] < owner) | np.isin(runs, elsewhere)
             out, at = [], 0
             for batch in chunks(docs.drop(["_block"]).to_batches()):
@@ -160,28 +160,26 @@ def _table(docs: pa.Table, rows: list[tuple], names: list[str]) -> pa.Table:
     return pa.table([arrays[0], pa.array([block] * len(rows), pa.int32()), *arrays[1:]], ["_range", "_block", *names[1:]])
 
 
+def _joined(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), kind)
+
+
 def _merge(sketches: pa.Table) -> pa.Table:
     """Add up the sketches of a range and tell each block which of its cells count more than one."""
-    total = np.zeros(1 << CELL_BITS, np.uint8)
-    high = np.arange(1 << (CELL_BITS - 16), dtype=np.uint32) << np.uint32(16)
-    columns = [sketches[c] for c in ("high", "low", "twice")]
-
-    def read(k: int) -> tuple[np.ndarray, np.ndarray]:
-        counts, low, twice = (np.frombuffer(c[k].as_py(), t) for c, t in zip(columns, (np.uint32, np.uint16, np.uint8), strict=True))
-        return np.repeat(high, counts) | low, np.unpackbits(twice, count=len(low))
-
-    for k in range(len(sketches)):
-        cells, twice = read(k)
-        total[cells] = np.minimum(total[cells] + 1 + twice, 2)
-    repeated = [np.packbits(total[read(k)[0]] > 1).tobytes() for k in range(len(sketches))]
+    cells = (_joined(sketches["high"], np.uint16).astype(np.uint32) << np.uint32(16)) | _joined(sketches["low"], np.uint16)
+    ordered = np.sort(cells)
+    more = np.zeros(1 << CELL_BITS, bool)
+    more[ordered[1:][ordered[1:] == ordered[:-1]]] = True
+    more[cells[_joined(sketches["twice"], bool)]] = True
+    ends = np.cumsum(pc.binary_length(sketches["twice"]).to_numpy()).tolist()
+    repeated = [more[cells[a:b]].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
     return pa.table([sketches["_range"], sketches["_block"], pa.array(repeated, pa.binary())], ["_range", "_block", "repeated"])
 
 
 def _find_owners(entries: pa.Table) -> pa.Table:
     """For each block, its runs that stand in a document of another block with a smaller doc_id than any here."""
-    columns = [entries[c].to_pylist() for c in ("run", "check", "doc")]
-    run, check, doc = (np.frombuffer(b"".join(c), t) for c, t in zip(columns, (np.uint64, np.uint32, np.int64), strict=True))
-    row = np.repeat(np.arange(len(entries)), [len(x) // 8 for x in columns[0]])
+    run, check, doc = _joined(entries["run"], np.uint64), _joined(entries["check"], np.uint32), _joined(entries["doc"], np.int64)
+    row = np.repeat(np.arange(len(entries)), pc.binary_length(entries["run"]).to_numpy() // 8)
     order = np.lexsort((doc, check, run))
     new = np.ones(len(order), bool)
     new[1:] = (run[order[1:]] != run[order[:-1]]) | (check[order[1:]] != check[order[:-1]])
