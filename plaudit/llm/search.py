@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 #: Queries and candidates that a task holds at a time.
 QUERY_ROWS, BUCKET_ROWS = 4096, 4096
-#: Groups by length, and the tasks among which each block of queries divides them.
-LENGTH_GROUPS, LANES = 16, 6
+#: Groups by length; the least tasks among which each block of queries divides them, and the most buckets of one task.
+LENGTH_GROUPS, LANES, LANE_BUCKETS = 16, 6, 64
 #: The cosine from which coordinates prune more than they cost, and how many are looked at.
 COORDINATE_COSINE, COORDINATES = 0.7, 3
 
@@ -61,7 +61,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5, scale: float = 2
         whole.where("is_query").select("vec_id", "vector", F.lit(-1).alias("id"), F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("part"))
         .groupBy("id", "part").applyInArrow(_pack, packed)
     )
-    lanes = min(LANES, blocks)
+    lanes = min(blocks, max(LANES, blocks // LANE_BUCKETS))
     each_query_block = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
     work = (
         candidates.select("*", F.pmod("part", F.lit(lanes)).alias("lane"), each_query_block.alias("block"))
