@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from plaudit.llm.words import NON_ALPHANUMERIC, Words, chunks
 
-#: Bytes of benchmark text that each task holds at a time. More text takes more passes over the documents.
+#: Bytes of benchmark text that each task holds at a time. More text takes more passes over the documents,
+#: each written to the checkpoint folder before the next one, as steps of one task would all be in memory together.
 BENCHMARK_BYTES = 32 << 20
 
 _SPANS = T.ArrayType(T.StructType([T.StructField("first", T.LongType()), T.StructField("end", T.LongType())]))
@@ -43,6 +44,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, span: int = 13, g
     none = F.array().cast(_SPANS), F.array().cast("array<long>")
     out = out.select("*", F.lit(0).cast("long").alias("n_words"), none[0].alias("spans"), none[1].alias("items"))
     for k in range(parts):
+        if k:
+            out = out.checkpoint()
         items = benchmark.where(part == k).select(F.col("item_id").cast("long"), F.col("text").cast("string")).toArrow()
         index = docs.sparkSession.sparkContext.broadcast(_Items(items, span, gram))
         out = out.mapInArrow(_search(index), out.schema)

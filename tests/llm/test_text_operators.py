@@ -42,8 +42,10 @@ def runs(tokens, n):
     return [tuple(tokens[i : i + n]) for i in range(len(tokens) - n + 1)]
 
 
-def test_cut_repeated_text(docs, rows, monkeypatch):
+@pytest.mark.parametrize("range_bytes", [24 << 20, 20])
+def test_cut_repeated_text(docs, rows, monkeypatch, range_bytes):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(repeats, "RANGE_BYTES", range_bytes)
     got = {r.doc_id: r for r in repeats.cut_repeated_text(docs, single_spaces=True).collect()}
     first = {}
     for i, text, *_ in rows:
@@ -80,7 +82,9 @@ def test_near_duplicates(docs, rows, monkeypatch, cluster):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_benchmark_text(spark, docs, rows):
+@pytest.mark.parametrize("size", [32 << 20, 200])
+def test_benchmark_text(spark, docs, rows, monkeypatch, size):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", size)
     items = [(1, rows[40][1][-150:]), (2, rows[1][1]), (3, "one two"), (4, None), (5, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {r.doc_id: r for r in decontamination.find_benchmark_text(docs, benchmark).collect()}
