@@ -6,14 +6,16 @@
 Merges are expressed as DataFrame jobs: the current rows and the incoming rows
 are unioned with an ordering column and the last row per key wins. On a file
 system a stored table is a folder with an optional ``base`` snapshot and a
-``log`` of per-batch folders; each micro-batch writes (or, on a retry, rewrites)
-only its own ``batch_id=<n>`` folder, so replaying a batch changes nothing, and
+``log`` of per-batch folders; each micro-batch writes
+only its own ``batch_id=<n>`` folder, once, so replaying a batch changes nothing, and
 readers see the latest row per key. :func:`write_jdbc` merges into a database
 table instead.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -187,10 +189,15 @@ class StoredTables:
         return fs.exists(hpath)
 
     def write_once(self, df: DataFrame, path: str) -> None:
-        """Write ``df`` to ``path`` unless a committed write is already there; a
-        retry replaces only its own uncommitted output."""
-        if not self.path_exists(f"{path}/_SUCCESS"):
-            df.write.mode("overwrite").parquet(path)
+        """Write ``df`` to ``path`` unless it is already there. The folder gets its name
+        only when it is complete, so readers and streams see all of its files or none."""
+        if self.path_exists(path):
+            return
+        hidden = f"{path.rpartition('/')[0]}/_writing-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(hidden)
+        source, fs = self._fs(hidden)
+        if not fs.rename(source, self._fs(path)[0]):
+            raise OSError(f"could not move {hidden} to {path}")
 
     def _generation(self, table: str) -> int | None:
         hpath, fs = self._fs(f"{self.root}/{table}")
@@ -225,11 +232,7 @@ class StoredTables:
         rows.write.mode("errorifexists").parquet(f"{self.root}/{table}/gen={new_gen}/base")
 
     def write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's changes once; a retry of a committed batch does nothing.
-
-        A retry of a batch that never committed replaces only that batch's own
-        uncommitted output.
-        """
+        """Write one micro-batch's changes once; a retry of a committed batch does nothing."""
         self.write_once(rows, f"{self.folder(table)}/log/batch_id={batch_id}")
 
     def log(self, table: str, schema: T.StructType) -> DataFrame:
