@@ -15,6 +15,7 @@ table instead.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -295,6 +296,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def merge_statement(
+    table: str, staging: str, columns: list[str], keys: list[str], insert_only: Collection[str] = ()
+) -> str:
+    """SQL that moves staged rows into ``table``: known keys are updated, new ones inserted."""
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    updates = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys and c not in insert_only)
+    values = ", ".join(f"s.{c}" for c in columns)
+    return (
+        f"MERGE INTO {table} t USING {staging} s ON {on} "
+        + (f"WHEN MATCHED THEN UPDATE SET {updates} " if updates else "")
+        + f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({values})"
+    )
+
+
 def write_jdbc(
     df: DataFrame,
     url: str,
@@ -302,10 +317,12 @@ def write_jdbc(
     keys: list[str],
     batch_size: int = 20,
     properties: dict | None = None,
+    insert_only: Collection[str] = (),
 ) -> None:
     """Batched database write merged on ``keys``: rows go to a staging table with
     JDBC batches of ``batch_size``, then one ``MERGE`` moves them into ``table``.
-    Without keys the rows are appended. The database must accept SQL:2003 MERGE."""
+    Without keys the rows are appended. Columns in ``insert_only``, such as an alert's
+    ``first_detected``, keep their value in known rows. The database must accept SQL:2003 MERGE."""
     props = dict(properties or {})
     props["batchsize"] = str(batch_size)
     if not keys:
@@ -313,16 +330,7 @@ def write_jdbc(
         return
     staging = f"{table}_staging"
     df.write.mode("overwrite").jdbc(url, staging, properties=props)
-    cols = df.columns
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
-    inserts = ", ".join(cols)
-    values = ", ".join(f"s.{c}" for c in cols)
-    statement = (
-        f"MERGE INTO {table} t USING {staging} s ON {on} "
-        + (f"WHEN MATCHED THEN UPDATE SET {updates} " if updates else "")
-        + f"WHEN NOT MATCHED THEN INSERT ({inserts}) VALUES ({values})"
-    )
+    statement = merge_statement(table, staging, df.columns, keys, insert_only)
     jvm = df.sparkSession.sparkContext._jvm
     jprops = jvm.java.util.Properties()
     for k, v in props.items():

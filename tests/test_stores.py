@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import duckdb
 import pytest
 
 from plaudit.operators import summaries
@@ -98,3 +99,13 @@ def test_failed_summary_keeps_previous(spark):
 def test_alert_reports_cover_stored_alerts(spark, sf001, name):
     n = detection.upsert_alerts(spark, sf001).count()
     assert getattr(detection, name)(spark, sf001).count() == n
+
+
+def test_merge_statement_keeps_insert_only_columns():
+    """Run in an in-process database, as the statement needs no server."""
+    db = duckdb.connect()
+    columns = ["product", "severity", "first_detected"]
+    db.execute("CREATE TABLE alerts AS SELECT 'A' AS product, 'LOW' AS severity, 1 AS first_detected")
+    db.execute("CREATE TABLE staged AS FROM (VALUES ('A', 'HIGH', 5), ('B', 'LOW', 6)) v(product, severity, first_detected)")
+    db.execute(stores.merge_statement("alerts", "staged", columns, ["product"], ["first_detected"]))
+    assert db.execute("FROM alerts ORDER BY product").fetchall() == [("A", "HIGH", 1), ("B", "LOW", 6)]
