@@ -12,8 +12,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that occur in no edge are not listed. Every round hangs neighbours under the
     smallest node they know, by turns larger and smaller ones, until nothing moves; the
     number of rounds grows with the logarithm of the longest path. Each round groups before
-    it shuffles, so a node with very many neighbours is no burden, and is written to the
-    checkpoint folder.
+    it shuffles and is written to the checkpoint folder. Two joins bring a node's neighbours,
+    a pair of numbers each, together; adaptive execution splits those of a very large node.
     """
     parts = max(2, edges.sparkSession.sparkContext.defaultParallelism)
     edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b").distinct().checkpoint()
