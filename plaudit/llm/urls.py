@@ -5,15 +5,17 @@ Viterbi algorithm picks the split of highest probability. A multinomial naive Ba
 over the words of host and path then separates unwanted addresses. It is taught by a short
 list of telling words: addresses that contain one are its examples of unwanted ones, all
 others of wanted ones, and every other word gets its weight from the company it keeps.
+
+Both models count every word, however rare, so they stay tables. Addresses are handled in
+small blocks, and each block looks up only what it can contain.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,52 +24,48 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plaudit.llm.words import NON_ALPHANUMERIC, Words, chunks
+from plaudit.session import materialize
 
 #: Words that mark an address as gambling, adult, spam, advertising or counterfeit medicine.
 TELLING_WORDS = frozenset("ads adult bet bets betting casino cheap escort loans lottery pills poker porn sex slots spam viagra xxx".split())
 
 _LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _MAX_WORD = 24
+#: Characters of addresses in one block; bounds what a task holds.
+BLOCK_CHARS = 1 << 15
 
 
 @dataclass
 class AddressModel:
-    """cost: negative log probability of each word; weight: log odds that it makes an address unwanted; prior: the log odds before any word."""
-
-    cost: dict[str, float]
-    weight: dict[str, float]
-    prior: float
+    """What is known of all words.
 
-    def __post_init__(self) -> None:
-        self.words = lru_cache(100_000)(self._words)
-
-    def __getstate__(self) -> dict:
-        return {k: getattr(self, k) for k in ("cost", "weight", "prior")}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__ |= state
-        self.__post_init__()
+    words: word and n, how often pages have it; added: the same for telling words that no page
+    has; total: the sum of both; seen: word, and how often unwanted and wanted addresses have
+    it; sides: the sums of these two, each with one more for every word; prior: the log odds
+    that an address is unwanted before any word.
+    """
 
-    def _words(self, name: str) -> tuple[str, ...]:
-        """The most probable split of a name into words; an unknown run costs more for each character."""
-        best, back = [0.0] + [math.inf] * len(name), [0] * (len(name) + 1)
-        for end in range(1, len(name) + 1):
-            for begin in range(max(0, end - _MAX_WORD), end):
-                cost = best[begin] + self.cost.get(name[begin:end], 12.0 + 4.0 * (end - begin))
-                if cost < best[end]:
-                    best[end], back[end] = cost, begin
-        words, end = [], len(name)
-        while end:
-            words.append(name[back[end] : end])
-            end = back[end]
-        return tuple(reversed(words))
+    words: DataFrame
+    added: dict[str, int]
+    total: int
+    seen: DataFrame
+    sides: tuple[int, int]
+    prior: float
 
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of host and path; numbers count as one word."""
-        return [w for part in _LETTERS.findall(f"{host} {path.lower()}") for w in (("0",) if part.isdigit() else self.words(part))]
 
-    def odds(self, host: str, path: str) -> float:
-        return self.prior + sum(self.weight.get(w, 0.0) for w in self.tokens(host, path))
+def split_name(name: str, cost: dict[str, float]) -> list[str]:
+    """The most probable split of a name into words; an unknown run costs more for each character."""
+    best, back = [0.0] + [math.inf] * len(name), [0] * (len(name) + 1)
+    for end in range(1, len(name) + 1):
+        for begin in range(max(0, end - _MAX_WORD), end):
+            total = best[begin] + cost.get(name[begin:end], 12.0 + 4.0 * (end - begin))
+            if total < best[end]:
+                best[end], back[end] = total, begin
+    words, end = [], len(name)
+    while end:
+        words.append(name[back[end] : end])
+        end = back[end]
+    return words[::-1]
 
 
 def address(url: str | None) -> tuple[str, str]:
@@ -80,45 +78,36 @@ def address(url: str | None) -> tuple[str, str]:
     return re.sub("[A-Z]+", lambda m: m[0].lower(), host), path
 
 
-def count_words(pages: DataFrame, max_words: int = 200_000) -> DataFrame:
-    """The `max_words` most frequent words of two or more characters in `html` over all pages: word, n."""
+def count_words(pages: DataFrame) -> DataFrame:
+    """All words of two or more characters in `html` over all pages: word, n."""
     return (
         pages.select(F.col("html").cast("string").alias("text"))
         .mapInArrow(_count_words, "word string, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(max_words)
     )
 
 
-def train(pages: DataFrame, telling: Collection[str] = TELLING_WORDS, max_words: int = 200_000) -> AddressModel:
+def train(pages: DataFrame, telling: Collection[str] = TELLING_WORDS) -> AddressModel:
     """Learn the splitting of names from `html` and the classifier from `url` of all pages.
 
-    `max_words` bounds the model: rarer words count as unknown. Null columns are skipped;
-    without any page the model allows everything.
+    Null columns are skipped; without any page the model allows everything.
     """
-    words = count_words(pages, max_words).toArrow()
-    counts = dict(zip(words["word"].to_pylist(), words["n"].to_pylist(), strict=True))
-    for word in telling:
-        counts.setdefault(word, max(1, sum(counts.values()) // 100_000))
-    total = sum(counts.values())
-    model = AddressModel({w: math.log(total / n) for w, n in counts.items()}, {}, -math.log(3))
-    shared = pages.sparkSession.sparkContext.broadcast((model, frozenset(telling)))
-    seen = (
-        pages.select(F.col("url").cast("string"))
-        .dropna()
-        .mapInArrow(_count_tokens(shared), "word string, unwanted long, wanted long")
+    words = materialize(count_words(pages))
+    total = words.agg(F.sum("n")).first()[0] or 0
+    added = {}
+    for word in sorted(set(telling) - {r.word for r in words.where(F.col("word").isin(*telling)).collect()}):
+        added[word] = max(1, total // 100_000)
+        total += added[word]
+    unwanted = F.arrays_overlap("words", F.array(*map(F.lit, telling)).cast("array<string>"))
+    seen = materialize(
+        _split(_addresses(pages), words, added, total)
+        .select("n", unwanted.alias("unwanted"), F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(F.sum("unwanted").alias("unwanted"), F.sum("wanted").alias("wanted"))
-        .orderBy(F.desc(F.col("unwanted") + F.col("wanted")), "word")
-        .limit(max_words)
-        .toArrow()
-        .to_pylist()
+        .agg(*[F.sum(F.when(F.col("unwanted") == side, F.col("n")).otherwise(0)).alias(name) for name, side in (("unwanted", True), ("wanted", False))])
     )
-    sides = [sum(r[side] for r in seen) + len(seen) for side in ("unwanted", "wanted")]
-    weight = {r["word"]: math.log((r["unwanted"] + 1) / sides[0]) - math.log((r["wanted"] + 1) / sides[1]) for r in seen}
-    return AddressModel(model.cost, weight, model.prior)
+    sums = seen.agg(F.sum("unwanted"), F.sum("wanted"), F.count("*")).first()
+    return AddressModel(words, added, total, seen, ((sums[0] or 0) + sums[2], (sums[1] or 0) + sums[2]), -math.log(3))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], model: AddressModel) -> DataFrame:
@@ -138,8 +127,56 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], model: Addre
     for verdict, rule in sorted(rules, key=lambda r: -len(r[1])):
         host, slash, path = rule.partition("/")
         by_host.setdefault(host, []).append((slash + path, rule, verdict))
-    shared = pages.sparkSession.sparkContext.broadcast((by_host, model))
-    return pages.mapInArrow(_judge(shared), T.StructType([*pages.schema.fields, *fields]))
+    addresses = _split(_addresses(pages), model.words, model.added, model.total)
+    judge = _judge(by_host, model.sides, model.prior)
+    judged = _look_up(addresses, lambda block: {w for words in block.column("words").to_pylist() for w in words}, model.seen, judge, T.StructType([T.StructField("_url", T.StringType()), *fields]))
+    return pages.join(judged, _url() == F.col("_url"), "left").drop("_url")
+
+
+def _url() -> F.Column:
+    return F.coalesce(F.col("url").cast("string"), F.lit(""))
+
+
+def _addresses(pages: DataFrame) -> DataFrame:
+    """Distinct urls, how many pages have each, and the block it belongs to; null counts as empty."""
+    urls = materialize(pages.select(_url().alias("url")).groupBy("url").agg(F.count("*").alias("n")))
+    size = urls.agg(F.sum(F.length("url"))).first()[0] or 0
+    return urls.withColumn("block", F.pmod(F.xxhash64("url"), F.lit(size // BLOCK_CHARS + 1)))
+
+
+def _look_up(rows: DataFrame, asked: Callable[[pa.Table], Iterable[str]], table: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:
+    """`use` of each block of `rows` and the rows of `table` for the words that the block asks for.
+
+    A block asks for a word once, however many of its rows have it, so that a word in
+    every address makes no task longer than others.
+    """
+
+    def ask(block: pa.Table) -> pa.Table:
+        words = pa.array(asked(block), pa.string())
+        return pa.table({"block": pa.repeat(block.column("block")[0], len(words)), "word": words})
+
+    found = rows.groupBy("block").applyInArrow(ask, "block long, word string").join(table, "word")
+    return rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(use, schema)
+
+
+def _split(addresses: DataFrame, words: DataFrame, added: dict[str, int], total: int) -> DataFrame:
+    """`addresses` with the words of host and path; numbers count as one word."""
+
+    def parts(block: pa.Table) -> list[list[str]]:
+        return [_LETTERS.findall(f"{host} {path.lower()}") for host, path in map(address, block.column("url").to_pylist())]
+
+    def runs(block: pa.Table) -> set[str]:
+        names = {part for row in parts(block) for part in row if not part.isdigit()}
+        return {name[i:j] for name in names for i in range(len(name)) for j in range(i + 1, min(len(name), i + _MAX_WORD) + 1)}
+
+    def split(block: pa.Table, found: pa.Table) -> pa.Table:
+        counts = added | dict(zip(found.column("word").to_pylist(), found.column("n").to_pylist(), strict=True))
+        cost = {word: math.log(total / n) for word, n in counts.items()}
+        rows = parts(block)
+        names = {part: ["0"] if part.isdigit() else split_name(part, cost) for row in rows for part in row}
+        return block.append_column("words", pa.array([[w for part in row for w in names[part]] for row in rows], pa.list_(pa.string())))
+
+    return _look_up(addresses, runs, words, split, "url string, n long, block long, words array<string>")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,35 +203,19 @@ def _table(rows, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def _count_tokens(shared):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, telling = shared.value
-        total: dict[str, list[int]] = {}
-        for batch in batches:
-            for url in batch.column("url").to_pylist():
-                words = model.tokens(*address(url))
-                side = telling.isdisjoint(words)
-                for word in words:
-                    total.setdefault(word, [0, 0])[side] += 1
-        yield _table([(w, *n) for w, n in total.items()], ["word", "unwanted", "wanted"])
-
-    return count
-
-
-def _judge(shared):
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rules, model = shared.value
-        for batch in batches:
-            rows = []
-            for url in batch.column("url").cast(pa.string()).to_pylist():
-                host, path = address(url)
-                labels = host.split(".")
-                fits = [r for k in range(len(labels)) for r in rules.get(".".join(labels[k:]), ()) if path.startswith(r[0])]
-                best = max(fits, key=lambda r: len(r[1]), default=None)
-                odds = model.odds(host, path)
-                rows.append((host, path, best and best[1], best[2] if best else "block" if odds > 0 else "allow", 1 / (1 + math.exp(min(700, -odds))), model.tokens(host, path)))
-            types = [*[pa.string()] * 4, pa.float64(), pa.list_(pa.string())]
-            columns = [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [()] * 6, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "host", "path", "rule", "verdict", "score", "words"])
+def _judge(rules: dict[str, list[tuple[str, str, str]]], sides: tuple[int, int], prior: float):
+    def judge(block: pa.Table, found: pa.Table) -> pa.Table:
+        weight = {r["word"]: math.log((r["unwanted"] + 1) / sides[0]) - math.log((r["wanted"] + 1) / sides[1]) for r in found.to_pylist()}
+        rows = []
+        for url, words in zip(block.column("url").to_pylist(), block.column("words").to_pylist(), strict=True):
+            host, path = address(url)
+            labels = host.split(".")
+            fits = [r for k in range(len(labels)) for r in rules.get(".".join(labels[k:]), ()) if path.startswith(r[0])]
+            best = max(fits, key=lambda r: len(r[1]), default=None)
+            odds = prior + sum(weight.get(w, 0.0) for w in words)
+            rows.append((url, host, path, best and best[1], best[2] if best else "block" if odds > 0 else "allow", 1 / (1 + math.exp(min(700, -odds))), words))
+        types = [*[pa.string()] * 5, pa.float64(), pa.list_(pa.string())]
+        names = ["_url", "host", "path", "rule", "verdict", "score", "words"]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
     return judge

@@ -79,3 +79,13 @@ def test_urls(spark):
     assert (got[1].rule, got[1].verdict) == ("example.net/en/", "allow")
     assert got[2].words[:2] == ["cheap", "pills"] and got[2].verdict == "block"
     assert [got[i].verdict for i in (3, 4, 5)] == ["allow"] * 3 and got[4].host == got[5].path == ""
+
+
+def test_urls_know_rare_words(spark):
+    """A host that is one rare word stays whole beside 210,000 more frequent ones and is not split into a telling word."""
+    pages = spark.range(70).selectExpr(
+        "concat('http://', if(id = 0, 'middlesex', 'garden'), '.example/') AS url",
+        "concat_ws(' ', transform(sequence(id * 3000, id * 3000 + 2999), i -> concat('a', i, ' a', i)), 'middle sex', if(id = 0, 'middlesex', '')) AS html",
+    )
+    got = {r.host: r.words for r in urls.filter_urls(pages, [], urls.train(pages)).collect()}
+    assert got["middlesex.example"][0] == "middlesex"
