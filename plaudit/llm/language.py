@@ -3,8 +3,9 @@
 Each language has a tree of byte contexts up to three symbols long. A symbol's probability
 comes from the longest context known to the language; a symbol never seen there costs an
 escape and is coded by the next shorter context, without the symbols already ruled out.
-The statistics are frozen after training, so all escapes are resolved once into one table
-of code lengths. A text gets the language that codes it in the fewest bits.
+The statistics are frozen after training, so the code lengths of all runs seen and of all
+escapes are worked out once. Each language keeps all of its own runs, however little text it
+has beside others. A text gets the language that codes it in the fewest bits.
 
 Symbols are bytes with ASCII letters in lower case, digits taken as one symbol and all
 other ASCII characters as a space.
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,23 +33,33 @@ _SYMBOL = np.array(
     np.uint8,
 )
 UNKNOWN = "und"
+#: Runs of four symbols in one part of the model, unless a single language has more.
+PART_GRAMS = 2_000_000
+
+
+@dataclass
+class Level:
+    """One language's contexts of one length. runs: each context with a symbol seen in it, and its bits; contexts, and the bits of an escape from each."""
+
+    runs: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escape: np.ndarray
 
 
 @dataclass
 class LanguageModel:
-    """languages: the learned names; node: context of each run of three symbols; bits: code length by context, symbol and language."""
+    """languages: the learned names, in order; parts: the levels of each, for a few languages at a time."""
 
     languages: list[str]
-    node: np.ndarray
-    bits: np.ndarray
+    parts: list[Broadcast]
 
 
-def train(docs: DataFrame, max_grams: int = 1_000_000, table_mb: int = 16) -> LanguageModel:
+def train(docs: DataFrame, part_grams: int = PART_GRAMS) -> LanguageModel:
     """Learn from the columns `text` and `lang` of all rows in which neither is null.
 
-    Runs of four symbols are counted over all texts. The model's size is bounded: it keeps
-    the most frequent runs, `max_grams` at most, and as many of the most frequent contexts as fit a
-    table of `table_mb`; rarer contexts fall back to shorter ones.
+    Runs of four symbols are counted over all texts, and all are kept. The model grows with
+    the languages: parts of about `part_grams` runs are learned, and later used, one by one.
     """
     counts = (
         docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
@@ -57,14 +69,21 @@ def train(docs: DataFrame, max_grams: int = 1_000_000, table_mb: int = 16) -> La
         .agg(F.sum("n").alias("n"))
         .checkpoint()
     )
-    # All runs above a power of two are kept, so ties need no order.
-    scale = F.floor(F.log2("n"))
-    sizes = dict(counts.groupBy(scale).count().collect())
-    least = next((k for k in range(64) if sum(m for s, m in sizes.items() if s >= k) <= max_grams))
-    grams = counts.where(scale >= least).toArrow()
-    languages = sorted(set(grams["lang"].to_pylist()))
-    which = pc.index_in(grams["lang"], pa.array(languages, pa.string())).to_numpy()
-    return _compile(languages, which, grams["gram"].to_numpy(), grams["n"].to_numpy(), table_mb)
+    sizes = sorted(map(tuple, counts.groupBy("lang").count().collect()))
+    groups, room = [], 0
+    for lang, size in sizes:
+        if size > room:
+            groups.append([])
+            room = part_grams
+        groups[-1].append(lang)
+        room -= size
+    parts = []
+    for group in groups:
+        grams = counts.where(F.col("lang").isin(group)).select(F.array_position(F.lit(group), F.col("lang")).cast("int").alias("k"), "gram", "n").toArrow()
+        which, codes, n = (grams[c].to_numpy() for c in ("k", "gram", "n"))
+        levels = [_learn(codes[which == k], n[which == k]) for k in range(1, len(group) + 1)]
+        parts.append(docs.sparkSession.sparkContext.broadcast(levels))
+    return LanguageModel([lang for lang, _ in sizes], parts)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -77,7 +96,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "score", "bits")
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("bits", T.DoubleType())]
-    return docs.mapInArrow(_identify(docs.sparkSession.sparkContext.broadcast(model)), T.StructType([*docs.schema.fields, *fields]))
+    return docs.mapInArrow(_identify(model), T.StructType([*docs.schema.fields, *fields]))
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -123,65 +142,76 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n)], ["lang", "gram", "n"])
 
 
-def _compile(languages: list[str], which: np.ndarray, grams: np.ndarray, n: np.ndarray, table_mb: int) -> LanguageModel:
-    """Resolve all escapes: code lengths for the most frequent contexts of each order, shared by all languages."""
-    room = table_mb * 2**20 // (4 * SYMBOLS * max(1, len(languages)))
-    context, symbol = grams // SYMBOLS, grams % SYMBOLS
-    # Rows of `odds` hold, by language and symbol, the probabilities in one context; row 0 is the empty one.
-    odds = np.full((1, len(languages), SYMBOLS), 1 / SYMBOLS, np.float32)
-    odds = _blend(odds, np.zeros(len(grams), np.int64), which, symbol, n)
-    parent = np.zeros(1, np.int32)
-    for order in (1, 2, 3):
-        codes, at = np.unique(context % SYMBOLS**order, return_inverse=True)
-        kept = np.sort(np.argsort(-np.bincount(at, n), kind="stable")[: max(0, room - len(odds))])
-        row = np.full(len(codes), -1)
-        row[kept] = np.arange(len(kept))
-        chosen = np.flatnonzero(row[at] >= 0)
-        chosen = chosen[np.argsort(row[at[chosen]], kind="stable")]
-        up, rows = parent[codes[kept] % SYMBOLS ** (order - 1)], row[at[chosen]]
-        made = [odds]
-        for begin in range(0, len(kept), 512):
-            mine = chosen[slice(*np.searchsorted(rows, [begin, begin + 512]))]
-            made.append(_blend(odds[up[begin : begin + 512]], row[at[mine]] - begin, which[mine], symbol[mine], n[mine]))
-        parent = np.tile(parent, SYMBOLS)
-        parent[codes[kept]] = len(odds) + np.arange(len(kept))
-        odds = np.concatenate(made)
-    bits = np.ascontiguousarray(-np.log2(odds).transpose(0, 2, 1)).reshape(len(odds) * SYMBOLS, len(languages))
-    return LanguageModel(languages, parent.astype(np.min_scalar_type(len(odds))), bits)
-
-
-def _blend(shorter: np.ndarray, row: np.ndarray, which: np.ndarray, symbol: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Probabilities in longer contexts: of n counts with d distinct symbols, d / (n + d) is left for the escape."""
-    counts = np.zeros(shorter.shape)
-    np.add.at(counts, (row, which, symbol), n)
-    seen = counts > 0
-    total, distinct = counts.sum(2, keepdims=True), seen.sum(2, keepdims=True)
-    rest = np.where(seen, 0, shorter)
-    left = rest.sum(2, keepdims=True)
-    escape = np.where(left > 0, distinct / np.maximum(total + distinct, 1), 0)
-    blended = np.where(seen, counts / np.maximum(total, 1) * (1 - escape), rest / np.where(left > 0, left, 1) * escape)
-    return np.where(total > 0, blended, shorter).astype(np.float32)
-
-
-def _identify(shared):
+def _learn(grams: np.ndarray, n: np.ndarray) -> list[Level]:
+    """Resolve all escapes of one language: of n counts with d distinct symbols, d / (n + d) is left for the escape."""
+    levels: list[Level] = []
+    shorter, shorter_odds = np.zeros(1, np.int64), np.full(1, 1 / SYMBOLS)
+    for order in range(4):
+        runs, at = np.unique(grams % SYMBOLS ** (order + 1), return_inverse=True)
+        count = np.bincount(at, n)
+        contexts, owner = np.unique(runs // SYMBOLS, return_inverse=True)
+        total, distinct = np.bincount(owner, count), np.bincount(owner)
+        escape = np.where(distinct < SYMBOLS, distinct / (total + distinct), 0)
+        odds = count / total[owner] * (1 - escape[owner])
+        # What the shorter context gives to the symbols not seen in this one.
+        left = 1 - np.bincount(owner, shorter_odds[np.searchsorted(shorter, runs % SYMBOLS**order)])
+        bits = np.where(escape > 0, np.log2(np.maximum(left, 1e-15)) - np.log2(np.maximum(escape, 1e-300)), 0)
+        levels.append(Level(runs.astype(np.uint32), -np.log2(odds).astype(np.float32), contexts.astype(np.uint32), bits.astype(np.float32)))
+        shorter, shorter_odds = runs, odds
+    return levels
+
+
+def _find(sorted_codes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each code stands, and whether it is there."""
+    at = np.minimum(np.searchsorted(sorted_codes, codes), len(sorted_codes) - 1)
+    return at, sorted_codes[at] == codes
+
+
+def _code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
+    """Bits of the last symbol of each run of four, after the three before it."""
+    bits = np.full(len(grams), np.log2(SYMBOLS))
+    for order, level in enumerate(levels):
+        runs = (grams % SYMBOLS ** (order + 1)).astype(np.uint32)
+        at, known = _find(level.contexts, runs // np.uint32(SYMBOLS))
+        bits[known] += level.escape[at[known]]
+        at, seen = _find(level.runs, runs)
+        bits[seen] = level.bits[at[seen]]
+    return bits
+
+
+def _identify(model: LanguageModel):
+    names = np.array([*model.languages, UNKNOWN], dtype=object)
+    parts = model.parts
+
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for batch in chunks(batches, size=1 << 20):
+        for batch in batches:
             column = batch.column("text")
-            symbols, before, bounds = _contexts(column)
+            cost = np.zeros((len(column), len(names) - 1))
+            first = 0
+            for part in parts:
+                # Only a model of one part stays in memory. Encrypted broadcasts have no path to read again.
+                path = getattr(part, "_path", None)
+                levels = part.load_from_path(path) if path and len(parts) > 1 else part.value
+                row = 0
+                for piece in chunks([batch], size=1 << 20):
+                    symbols, before, bounds = _contexts(piece.column("text"))
+                    grams, at = np.unique(before.astype(np.int64) * SYMBOLS + symbols, return_inverse=True)
+                    filled = np.flatnonzero(np.diff(bounds))
+                    for k, language in enumerate(levels if len(filled) else (), first):
+                        cost[row + filled, k] = np.add.reduceat(_code_lengths(language, grams)[at], bounds[filled])
+                    row += len(piece)
+                first += len(levels)
+                del levels
             lettered = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
-            known = lettered & bool(model.languages)
+            known = lettered & (len(names) > 1)
             best, score, mean = np.full(len(column), len(names) - 1), np.zeros(len(column)), np.full(len(column), np.nan)
             if known.any():
-                each = model.bits[model.node[before].astype(np.int64) * SYMBOLS + symbols]
-                filled = np.flatnonzero(np.diff(bounds))
-                cost = np.add.reduceat(each, bounds[filled], axis=0, dtype=np.float64)[known[filled]]
-                best[known] = cost.argmin(1)
-                least = cost.min(1)
-                score[known] = 1 / np.exp2(least[:, None] - cost).sum(1)
-                mean[known] = least / np.diff(bounds)[known]
+                best[known] = cost[known].argmin(1)
+                least = cost[known].min(1)
+                score[known] = 1 / np.exp2(least[:, None] - cost[known]).sum(1)
+                size = pc.binary_length(column.cast(pa.large_string())).to_numpy(zero_copy_only=False)
+                mean[known] = least / size[known]
             found = [pa.array(names[best], pa.string()), pa.array(score), pa.array(mean, mask=~known)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, "lang_pred", "score", "bits"])
+            yield from chunks([pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, "lang_pred", "score", "bits"])])
 
     return identify

@@ -135,6 +135,17 @@ def test_language(spark):
     assert {r.lang_pred for r in language.identify_language(spark.createDataFrame(texts, "text string"), nothing).collect()} == {"und"}
 
 
+def test_small_languages_beside_large_ones(spark):
+    """Twenty languages of made-up noise with 65,536 frequent runs each leave small ones their own; a model in parts gives equal results."""
+    noise = "array_join(transform(sequence(1, 10000), i -> md5(concat(id, '-', i))), '')"
+    large = spark.range(20).selectExpr(f"translate({noise}, '0123456789', 'ghijklmnop') AS text", "concat('x', id) AS lang")
+    taught = large.unionByName(spark.createDataFrame([("το σπίτι και η θάλασσα", "el"), ("дом и море", "ru")], "text string, lang string"))
+    texts = spark.createDataFrame([("η θάλασσα",), ("море",), (None,)], "text string").coalesce(1)
+    found = language.identify_language(texts, language.train(taught)).collect()
+    assert [r.lang_pred for r in found] == ["el", "ru", "und"]
+    assert str(found) == str(language.identify_language(texts, language.train(taught, part_grams=500_000)).collect())
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert repeats.cut_repeated_text(none).count() == 0
