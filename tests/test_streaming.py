@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 import pytest
 
 import reference as R
@@ -117,3 +118,26 @@ def test_late_files_are_not_dropped(spark, sf001, tmp_path):
     assert counts.agg(F.sum("messages")).first()[0] == ingest.decode_reviews(spark, sf001).count()
     rows = topic_stream.read_review_stream(spark, str(tmp_path), max_files_per_trigger=1)
     assert rows.count() == messages.select("msg_partition", "msg_offset").distinct().count()
+
+
+def test_alert_fold_holds_no_product():
+    """Rows are taken frame by frame, and a fold resumed from its state goes on as if never stopped."""
+    rows = pd.DataFrame({"product": "P", "state_json": None, "answer_id": range(400), "item_pos": 0, "id": range(400), "weight_cents": 100})
+    rows["answered_us"] = rows["answer_id"] * 1_000_000
+    rows["sentiment_score"] = [90 if k // 100 % 2 == 0 else 20 for k in range(400)]
+    fold, taken = alerts.sorted_fold(alerts.DetectorSettings()), []
+
+    def frames(start, stop):
+        for k in range(start, stop, 10):
+            taken.append(k)
+            yield rows[k : k + 10]
+
+    running = fold(frames(0, 400))
+    next(running)
+    assert taken == [0]
+    whole = pd.concat([*running])
+    first = pd.concat([*fold(frames(0, 130))])
+    state = rows[:1].assign(state_json=first["state_json"].iloc[-1])
+    second = pd.concat([*fold(iter([state, *frames(130, 400)]))])
+    cut = pd.concat([first[first["kind"] == "alert"], second])
+    assert (whole["kind"] == "alert").sum() > 2 and whole.to_dict("records") == cut.to_dict("records")
