@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+
+
+def spanning_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """As few pairs as connect what the pairs (a, b) connect: each node with the smallest one."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = place[: len(a)], place[len(a) :]
+    least, before = np.arange(len(nodes)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        both = np.minimum(least[x], least[y])
+        np.minimum.at(least, x, both)
+        np.minimum.at(least, y, both)
+        np.minimum.at(least, before, least)
+        least = least[least]
+    moved = least != np.arange(len(nodes))
+    return np.stack([nodes[moved], nodes[least[moved]]], axis=1)

@@ -13,15 +13,15 @@ compared on their full sets of shingles. Texts with the same set are one from th
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, sqrt
+from math import ceil, log, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.components import connected_components
-from plaudit.llm.words import WHITESPACE, Words, _random, chunks, mix
+from plaudit.llm.components import connected_components, spanning_pairs
+from plaudit.llm.words import _random, chunks, distinct_runs, mix
 
 #: Symbols in a chunk.
 CHUNK = 6
@@ -29,7 +29,6 @@ CHUNK = 6
 MISSED = 2e-6
 #: Shingles of a cluster compared in one task; a larger cluster is compared in pairs of blocks.
 CLUSTER_SHINGLES = 2_000_000
-_ROW_BITS = 20
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -86,7 +85,7 @@ class _Sketch:
         self.shingle, self.percent = shingle, percent
         same = percent / 100
         apart = 1 - same**CHUNK - CHUNK * (1 - same) * same ** (CHUNK - 1)
-        self.chunks = next((m for m in range(1, 40) if apart**m <= MISSED), 40)
+        self.chunks = ceil(log(MISSED) / log(apart)) if apart > 0 else 1
         self.symbols = CHUNK * self.chunks
         self.codes = ceil(self.symbols / 32)
         # Distances between codes of two bits per symbol: unrelated texts are about 0.75 of the symbols apart.
@@ -95,24 +94,10 @@ class _Sketch:
         self.far = max(0.6 * self.symbols, linked)
         self.near = (self.far - linked) / 2
 
-    def _shingles(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Row and hash of each text's distinct shingles, by row."""
-        words = Words(column, WHITESPACE, lower=True)
-        hashes, counts, owner = words.hashes(), words.counts, words.text
-        found = []
-        for n in range(1, self.shingle + 1):
-            if n == self.shingle or (counts == n).any():
-                start, h = words.windows(hashes, n)
-                rows = owner[start]
-                mine = slice(None) if n == self.shingle else counts[rows] == n
-                found.append((rows[mine].astype(np.uint64) << np.uint64(64 - _ROW_BITS)) | (h[mine] >> np.uint64(_ROW_BITS)))
-        distinct = np.unique(np.concatenate(found))
-        return (distinct >> np.uint64(64 - _ROW_BITS)).astype(np.int64), distinct << np.uint64(_ROW_BITS)
-
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = _random(7, self.symbols)
         for batch in chunks(batches):
-            rows, shingles = self._shingles(batch.column("text"))
+            rows, shingles = distinct_runs(batch.column("text"), self.shingle)
             counts = np.bincount(rows, minlength=batch.num_rows)
             some = np.flatnonzero(counts)
             begin = (np.cumsum(counts) - counts)[some]
@@ -194,12 +179,12 @@ class _Sketch:
             if len(key) and last != key[-1]:
                 last, leaders, their_codes = key[-1], rep[first[-1]][None], codes[first[-1]][None]
                 together = leaders
-            pairs = _forest(np.concatenate(a), np.concatenate(b))
+            pairs = spanning_pairs(np.concatenate(a), np.concatenate(b))
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            rows, shingles = self._shingles(batch.column("text"))
+            rows, shingles = distinct_runs(batch.column("text"), self.shingle)
             bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1))
             packed = [shingles[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("cluster"), batch.column("doc_id"), pa.array(packed, pa.binary())], ["cluster", "doc_id", "shingles"])
@@ -252,22 +237,6 @@ class _Sketch:
         return np.array(pairs, np.int64).reshape(-1, 2)
 
 
-def _forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """As few pairs as connect what the pairs (a, b) connect: each node with the smallest one."""
-    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x, y = place[: len(a)], place[len(a) :]
-    least, before = np.arange(len(nodes)), None
-    while before is None or (least != before).any():
-        before = least.copy()
-        both = np.minimum(least[x], least[y])
-        np.minimum.at(least, x, both)
-        np.minimum.at(least, y, both)
-        np.minimum.at(least, before, least)
-        least = least[least]
-    moved = least != np.arange(len(nodes))
-    return np.stack([nodes[moved], nodes[least[moved]]], axis=1)
-
-
 def _distance(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Symbols in which codes of two bits per symbol differ."""
     differ = x ^ y

@@ -42,7 +42,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from zlib import crc32
 
-        encode = _tokenizer(tokenizer).encode
+        encode = column_tokenizer(tokenizer).encode
         for batch in chunks(batches):
             ids, bounds = encode(batch.column("text"), end_id)
             lengths = np.diff(bounds)
@@ -64,7 +64,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: i
 _TOKENIZERS: dict = {}
 
 
-def _tokenizer(path: str):
+def column_tokenizer(path: str):
     """The task's tokenizer; a Python worker that runs several tasks keeps the words it knows."""
     from plaudit.llm.tokens import ColumnTokenizer
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import chat, decontamination, language, licenses, near_duplicates, packing, repeats, search, urls
-from plaudit.session import prepare
+from plaudit.llm import chat, decontamination, language, licenses, manifest, near_duplicates, packing, repeats, search, similar_texts, token_files, urls, whitening
+from plaudit.session import fresh_folder, prepare
 
 #: Address rules of the page filter: verdict, and host with path.
 URL_RULES = (
@@ -56,8 +57,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Pieces of `docs` in sequences of 2048 tokens; the tokenizer defaults to a file in the folder TOKENIZER_DIR."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.cut_into_pieces(docs, tokenizer))
+    return packing.pack(packing.cut_into_pieces(docs, tokenizer or _tokenizer()))
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents, from flat token files that are first written from `documents`."""
+    target = fresh_folder(spark, "token-files")
+    # The vocabulary has 49,408 ids, which fit 16 bits.
+    token_files.write_token_files(_table(spark, folder, "documents"), target, _tokenizer(), dtype="<u2")
+    return token_files.document_token_counts(spark, target, dtype="<u2")
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
@@ -96,3 +108,23 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles; the first of each group is kept."""
     found = near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=85)
     return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 16 directions of most variance; a deviation of more than 64 bits is null."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing at least 85 % of their four-word shingles, without a missed link."""
+    return similar_texts.join_similar_texts(_table(spark, folder, "documents"), shingle=4, percent=85)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, by language, and whether copies with a third of the texts in lower case pass it."""
+    docs = _table(spark, folder, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    received = F.when(altered, manifest.leaf_digest("doc_id", "source", "lang", "n_chars", lowered))
+    return manifest.build_manifest(docs, "doc_id", "lang", ["doc_id", "source", "lang", "n_chars", "text"], received)

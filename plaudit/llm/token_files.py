@@ -13,13 +13,38 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plaudit.llm import packing
+from plaudit.llm.words import chunks
+
 #: Bytes of a file that a task searches at a time; a multiple of every token width.
 BLOCK_BYTES = 16 << 20
 
 
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, dtype: str = "<u4") -> None:
+    """Write the token ids of `text` as flat `.bin` files in `folder`, each text's followed by `end_id`.
+
+    A null text is written as an empty one. `dtype` must hold the vocabulary's largest id. A
+    file gets its final name only when it is complete, so a task that runs twice leaves one.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = TaskContext.get()
+        system, root = pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        name = f"{root}/part-{context.partitionId():06d}"
+        with system.open_output_stream(f"{name}.{context.taskAttemptId()}") as out:
+            for batch in chunks(batches):
+                out.write(packing.column_tokenizer(tokenizer).encode(batch.column("text"), end_id)[0].astype(dtype))
+        system.move(f"{name}.{context.taskAttemptId()}", f"{name}.bin")
+        yield pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
+
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    texts.mapInArrow(write, "name string").write.format("noop").mode("overwrite").save()
+
+
 def document_token_counts(spark: SparkSession, folder: str, end_id: int = 0, dtype: str = "<u4", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document in the `.bin` files under `folder`: file, doc, start, n_tokens, closed.
 

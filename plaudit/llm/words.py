@@ -81,6 +81,31 @@ class Words:
         return start, mix(total[start])
 
 
+def distinct_runs(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each text's distinct runs of `size` words, by row and then by hash.
+
+    Words are separated by ASCII white space and compared without regard to ASCII case. A text
+    with fewer words is one run; one without words has none.
+    """
+    words = Words(column, WHITESPACE, lower=True)
+    hashes, counts, owner = words.hashes(), words.counts, words.text
+    rows, found = [], []
+    for n in range(1, size + 1):
+        if n == size or (counts == n).any():
+            start, run = words.windows(hashes, n)
+            row = owner[start]
+            mine = slice(None) if n == size else counts[row] == n
+            rows.append(row[mine])
+            found.append(run[mine])
+    row, run = np.concatenate(rows), np.concatenate(found)
+    order = np.argsort(run)
+    # Sorting short integers stably takes one pass.
+    order = order[np.argsort(row[order].astype(np.uint16 if len(column) < 1 << 16 else np.int64), kind="stable")]
+    row, run = row[order], run[order]
+    new = np.append(True, (row[1:] != row[:-1]) | (run[1:] != run[:-1]))[: len(row)]
+    return row[new], run[new]
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, end to end, and where each text begins, with the total at the end."""
     if isinstance(column, pa.ChunkedArray):

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from plaudit.llm import chat, packing, search, token_files, urls
 
@@ -70,6 +71,15 @@ def test_token_files(spark, tmp_path):
         assert got == [("a", 0, 0, 2, True), ("a", 1, 3, 0, True), ("a", 2, 4, 5, True), ("a", 3, 10, 1, False), ("b", 0, 0, 1, True)]
 
 
+def test_written_token_files(spark, tmp_path):
+    texts = [("two words",), (None,), ("",), ("word " * 50,)]
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(spark.createDataFrame(texts, "text string").coalesce(1), str(tmp_path), tokenizer, dtype="<u2")
+    rows = token_files.document_token_counts(spark, f"file:{tmp_path}", dtype="<u2").orderBy("doc").collect()
+    encode = Tokenizer.from_file(tokenizer).encode
+    assert [r.n_tokens for r in rows] == [len(encode(t or "", add_special_tokens=False).ids) for t, in texts]
+
+
 def test_urls(spark):
     addresses = ["http://A.free.net/x", "https://example.net/en/1?q", "http://cheappills.org/", "http://garden.org/fr/", None, "no address"]
     pages = spark.createDataFrame([(i, u, "cheap garden news pills") for i, u in enumerate(addresses)], "page_id long, url string, html string")
