@@ -2,9 +2,10 @@
 
 Winnowing keeps the smallest k-gram hash of every sliding window, on both sides. Two texts
 that share `span` consecutive words share a whole window of k-grams, so both keep the same
-smallest one: joining the kept hashes misses no shared span. Each joined pair is then
-extended word by word, and only spans of at least `span` words count. A benchmark item
-shorter than that must occur as a whole.
+smallest one: joining the kept hashes misses no shared span. Each place that is found is then
+extended to the runs of `span` words around it, which count if an item has them. So a word
+is looked at a fixed number of times, however often texts repeat themselves. A benchmark
+item shorter than `span` words must occur as a whole.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plaudit.llm.words import NON_ALPHANUMERIC, Words, chunks
+from plaudit.llm.words import NON_ALPHANUMERIC, Words, chunks, mix
 
 #: Bytes of benchmark text that each task holds at a time. More text takes more passes over the documents,
 #: each written to the checkpoint folder before the next one, as steps of one task would all be in memory together.
@@ -31,8 +32,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, span: int = 13, g
 
     docs needs `text`, benchmark `item_id` and `text`. Words are runs of ASCII letters and
     digits and of all other non-ASCII characters, compared without regard to ASCII case.
-    spans lists word ranges [first, end) that repeat at least `span` consecutive words of an
-    item, or a whole shorter item; items the distinct item_ids they come from, n_hit the
+    spans lists word ranges [first, end), each made of runs of `span` consecutive words of an
+    item or of whole shorter items; items the distinct item_ids they come from, n_hit the
     words in any span. Null and empty texts have no words and no spans; benchmark items
     without words match nothing. Input columns with the names of the new ones are replaced.
     """
@@ -68,25 +69,42 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.05
 
 
 class _Items:
-    """Benchmark words, the kept k-grams of long items, and whole short items by length."""
+    """The kept k-grams of long items, and by length the runs of words to look for."""
 
     def __init__(self, items: pa.Table, span: int, gram: int) -> None:
         words = Words(items["text"], NON_ALPHANUMERIC, lower=True)
         self.span, self.gram = span, gram
         self.ids = np.array(items["item_id"].to_pylist(), dtype=object)
-        self.hashes, owner, counts = words.hashes(), words.text, words.counts
-        self.first, self.end = words.first[:-1][owner], words.first[1:][owner]
-        self.owner = owner
-        start, found = words.windows(self.hashes, gram)
+        hashes, owner, counts = words.hashes(), words.text, words.counts
+        start, found = words.windows(hashes, gram)
         kept = winnow(found, span - gram + 1) & (counts[owner[start]] >= span)
-        order = np.argsort(found[kept], kind="stable")
-        self.grams, self.places = found[kept][order], start[kept][order]
-        self.short = {}
-        for n in set(counts[(counts > 0) & (counts < span)].tolist()):
-            start, found = words.windows(self.hashes, n)
-            whole = counts[owner[start]] == n
-            order = np.argsort(found[whole], kind="stable")
-            self.short[n] = found[whole][order], start[whole][order]
+        self.grams = np.unique(found[kept])
+        self.runs = {}
+        for n in sorted({min(n, span) for n in counts.tolist() if n}):
+            start, found = words.windows(hashes, n)
+            whole = (counts[owner[start]] == n) | (n == span)
+            self.runs[n] = _Runs(found[whole], owner[start[whole]])
+
+
+class _Runs:
+    """Runs of words of one length and which items have them. Runs of the same items share a group."""
+
+    def __init__(self, hashes: np.ndarray, items: np.ndarray) -> None:
+        order = np.lexsort((items, hashes))
+        hashes, items = hashes[order], items[order]
+        new = np.append(True, (hashes[1:] != hashes[:-1]) | (items[1:] != items[:-1]))[: len(hashes)]
+        hashes, self.items = hashes[new], items[new]
+        self.known, begin = np.unique(hashes, return_index=True)
+        sets = np.add.reduceat(mix(self.items.astype(np.uint64) + np.uint64(1)), begin) if len(begin) else begin
+        _, example, self.group = np.unique(sets, return_index=True, return_inverse=True)
+        ends = np.append(begin[1:], len(hashes))
+        self.begin, self.end = begin[example], ends[example]
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of `hashes` are known, and their groups."""
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        hit = np.flatnonzero(self.known[at] == hashes)
+        return hit, self.group[at[hit]]
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -120,58 +138,42 @@ def _search(index):
 def _add_hits(batch: pa.RecordBatch, items: _Items) -> pa.RecordBatch:
     words = Words(batch.column("text"), NON_ALPHANUMERIC, lower=True)
     hashes, owner = words.hashes(), words.text
-    found = []
-    if len(items.grams) and len(words):
-        start, grams = words.windows(hashes, items.gram)
-        kept = np.flatnonzero(winnow(grams, items.span - items.gram + 1))
-        here, there = _pairs(start[kept], grams[kept], items.grams, items.places)
-        size, shift = _extend(hashes, words.first, owner, here, there, items)
-        long = size >= items.span
-        found.append((here[long] - shift[long], size[long], items.owner[there[long]]))
-    for n, (known, places) in items.short.items():
-        start, grams = words.windows(hashes, n)
-        here, there = _pairs(start, grams, known, places)
-        found.append((here, np.full(len(here), n), items.owner[there]))
-    spans = batch.column("spans").to_pylist()
-    ids = batch.column("items").to_pylist()
-    if found:
-        hits = np.unique(np.stack([np.concatenate(x) for x in zip(*found, strict=True)], axis=1), axis=0)
-        for first, size, item in hits.tolist():
-            k = owner[first]
-            begin = int(first - words.first[k])
-            spans[k].append({"first": begin, "end": begin + size})
-            if items.ids[item] is not None:
-                ids[k].append(items.ids[item])
+    edges = np.zeros(len(words) + 1, np.int64)
+    found = set()
+    for n, runs in items.runs.items():
+        near = _near_shared_grams(words, hashes, items) if n == items.span else None
+        if near is not None and not near.any():
+            continue
+        start, run = words.windows(hashes, n)
+        if near is not None:
+            start, run = start[near[start]], run[near[start]]
+        hit, group = runs.find(run)
+        np.add.at(edges, start[hit], 1)
+        np.add.at(edges, start[hit] + n, -1)
+        for text, k in np.unique(np.stack([owner[start[hit]], group], axis=1), axis=0).tolist():
+            found.update((text, item) for item in runs.items[runs.begin[k] : runs.end[k]].tolist())
+    spans, ids = batch.column("spans").to_pylist(), batch.column("items").to_pylist()
+    covered = np.cumsum(edges[:-1]) > 0
+    first = np.isin(np.arange(len(words)), words.first)
+    begins = np.flatnonzero(covered & (first | ~np.append(False, covered[:-1])[: len(words)]))
+    ends = np.flatnonzero(covered & (np.append(first[1:], True)[: len(words)] | ~np.append(covered[1:], False)[: len(words)])) + 1
+    for begin, end in zip(begins.tolist(), ends.tolist(), strict=True):
+        text = owner[begin]
+        spans[text].append({"first": begin - int(words.first[text]), "end": end - int(words.first[text])})
+    for text, item in sorted(found):
+        if items.ids[item] is not None:
+            ids[text].append(items.ids[item])
     new = {"n_words": pa.array(words.counts, pa.int64()), "spans": pa.array(spans, batch.schema.field("spans").type), "items": pa.array(ids, batch.schema.field("items").type)}
     columns = [new.get(name, batch.column(k)) for k, name in enumerate(batch.schema.names)]
     return pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
 
-def _pairs(start: np.ndarray, hashes: np.ndarray, known: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every (document word, item word) at which equal hashes start; `known` is sorted."""
-    low = np.searchsorted(known, hashes)
-    hit = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == hashes) if len(known) else low[:0]
-    low, high = low[hit], np.searchsorted(known, hashes[hit], "right")
-    many = high - low
-    offset = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    return np.repeat(start[hit], many), places[np.repeat(low, many) + offset]
-
-
-def _extend(hashes, first, owner, here, there, items) -> tuple[np.ndarray, np.ndarray]:
-    """Length in words of the longest common span around each pair, and how far left of it the span begins."""
-    left, right = np.zeros(len(here), np.int64), np.full(len(here), items.gram)
-    begin, end = first[owner[here]], first[owner[here] + 1]
-    active = np.arange(len(here))
-    while len(active):
-        a, b = here[active] - left[active] - 1, there[active] - left[active] - 1
-        same = (a >= begin[active]) & (b >= items.first[there[active]]) & (hashes[a] == items.hashes[b])
-        active = active[same]
-        left[active] += 1
-    active = np.arange(len(here))
-    while len(active):
-        a, b = here[active] + right[active], there[active] + right[active]
-        inside = (a < end[active]) & (b < items.end[there[active]])
-        active, a, b = active[inside], a[inside], b[inside]
-        active = active[hashes[a] == items.hashes[b]]
-        right[active] += 1
-    return left + right, left
+def _near_shared_grams(words: Words, hashes: np.ndarray, items: _Items) -> np.ndarray:
+    """Mask of the words at which a run of `span` words may start that holds a k-gram kept on both sides."""
+    start, grams = words.windows(hashes, items.gram)
+    kept = np.flatnonzero(winnow(grams, items.span - items.gram + 1))
+    shared = start[kept[np.isin(grams[kept], items.grams)]]
+    edges = np.zeros(len(words) + 1, np.int64)
+    np.add.at(edges, np.maximum(shared - (items.span - items.gram), 0), 1)
+    np.add.at(edges, shared + 1, -1)
+    return np.cumsum(edges[:-1]) > 0

@@ -3,11 +3,11 @@
 Only the histogram of piece lengths decides the packing, and it has at most as many bins as
 a sequence has tokens, so it is solved centrally however large the corpus is:
 
-1. The configuration linear program asks how often to use each way of filling a sequence so
-   that all pieces are covered. Multiplicative weights solve it: the weight of a length falls
-   as its pieces are covered, and a knapsack by dynamic programming finds the configuration
-   worth most under the current weights.
-2. The amounts are rounded down, and what is left is packed best fit, longest first.
+1. The configuration linear program asks how often to use each way of filling a sequence
+   without a gap, so that as many tokens as possible are placed. Multiplicative weights solve
+   it: the price of a length falls as its pieces are used up, and a knapsack by dynamic
+   programming finds, for every length, the configuration worth most under the current prices.
+2. The amounts are rounded to whole numbers, and what is left is packed best fit, longest first.
 3. Each piece gets a number among the pieces of its length, and from it its place.
 """
 
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.words import chunks
 
-#: Share of the pieces that the rounded program places; the rest fills the gaps that rounding leaves.
+#: Share of each length's pieces that the rounded program may use; the rest fills the gaps of those that it leaves.
 KEPT = 0.9
+#: The program is solved when it places this share of the tokens.
+PLACED = 0.95
 
 #: Pieces of one length are numbered in groups of about this size.
 GROUP_ROWS = 100_000
@@ -102,54 +104,91 @@ def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
     return ranked.mapInArrow(place, ranked.schema)
 
 
-def solve(histogram: dict[int, int], size: int, rounds: int = 300, rate: float = 0.5) -> list[tuple[tuple[int, ...], int]]:
+def solve(histogram: dict[int, int], size: int, rounds: int = 400, rate: float = 1.0) -> list[tuple[tuple[int, ...], int]]:
     """Configurations and how often each is used; together they hold exactly the given number of pieces of each length."""
     left = np.zeros(size + 1, np.int64)
     for length, n in histogram.items():
         left[length] = n
     whole, left[size] = int(left[size]), 0
     packed = [((size,), whole)] if whole else []
+    return packed + _rounded(_program(left, size, rounds, rate), left) + _best_fit(left, size)
+
+
+def _program(pieces: np.ndarray, size: int, rounds: int, rate: float) -> Counter:
+    """Fractional amounts of gapless configurations that together use no more than the pieces of each length."""
+    lengths = np.flatnonzero(pieces)
     amounts: Counter = Counter()
-    lengths = np.flatnonzero(left)
-    if len(lengths) and left.sum() > size:
-        need = left[lengths].astype(float)
-        weight = np.ones(len(lengths))
-        for _ in range(rounds):
-            configuration = _knapsack(lengths, weight / need, size)
-            used = np.bincount(np.searchsorted(lengths, configuration), minlength=len(lengths))
-            amount = (need[used > 0] / used[used > 0]).min()
-            amounts[configuration] += amount
-            weight *= np.exp(-rate * used * amount / need)
-        # Scaled so that every length keeps some pieces to fill gaps with, then rounded down.
-        covered = np.zeros(len(lengths))
-        for configuration, amount in amounts.items():
-            np.add.at(covered, np.searchsorted(lengths, configuration), amount)
-        scale = KEPT / max(1.0, (covered / need).max())
-        for configuration, amount in amounts.most_common():
-            used = Counter(configuration)
-            n = min(int(amount * scale), *(left[k] // m for k, m in used.items()))
-            if n > 0 and sum(configuration) == size:
-                packed.append((configuration, int(n)))
-                for k, m in used.items():
-                    left[k] -= m * n
-    return packed + _best_fit(left, size)
-
-
-def _knapsack(lengths: np.ndarray, value: np.ndarray, size: int) -> tuple[int, ...]:
-    """The configuration of at most `size` tokens worth most; fuller ones win ties."""
-    value = value / value.max() + 1e-9 * lengths
-    best, choice = np.zeros(size + 1), np.full(size + 1, -1)
-    fits = np.searchsorted(lengths, np.arange(size + 1), "right")
-    for room in range(int(lengths[0]), size + 1):
-        k = fits[room]
-        worth = best[room - lengths[:k]] + value[:k]
-        at = int(worth.argmax())
-        best[room], choice[room] = worth[at], at
-    found, room = [], size
-    while choice[room] >= 0:
-        found.append(int(lengths[choice[room]]))
-        room -= found[-1]
-    return tuple(sorted(found, reverse=True))
+    if not len(lengths):
+        return amounts
+    total = pieces[lengths].astype(float)
+    left = total.copy()
+    # One knapsack item stands for 1, 2, 4 or more pieces of a length, up to about twice as many as an average sequence has.
+    most = np.minimum(size // lengths, np.ceil(2 * total * size / (total * lengths).sum()).astype(np.int64))
+    item, times = np.array([(k, 1 << j) for k, n in enumerate(most.tolist()) for j in range(n.bit_length()) if lengths[k] << j <= size]).T
+    for _ in range(rounds):
+        if (left * lengths).sum() < (1 - PLACED) * (total * lengths).sum():
+            break
+        unused = left >= 1e-3 * total
+        items = np.flatnonzero(unused[item])
+        price = lengths * np.exp(-rate * (1 - left / total))
+        taken, full = _knapsack(lengths[item[items]] * times[items], price[item[items]] * times[items], size)
+        first = np.flatnonzero(unused & full[size - lengths])
+        if not len(first):
+            break
+        # A configuration for every length: one piece of it and the best filling of the room beside it.
+        room = size - lengths[first]
+        row, column, count = [np.arange(len(first))], [first], [np.ones(len(first), np.int64)]
+        for k in range(len(items) - 1, -1, -1):
+            hit = np.flatnonzero(taken[k, room])
+            if len(hit):
+                i = items[k]
+                room[hit] -= lengths[item[i]] * times[i]
+                row.append(hit)
+                column.append(np.full(len(hit), item[i]))
+                count.append(np.full(len(hit), times[i]))
+        row, column, count = np.concatenate(row), np.concatenate(column), np.concatenate(count)
+        amount = left[first] * lengths[first] / size
+        # Lengths that are asked for more pieces than are left slow down all configurations that hold them.
+        asked = np.bincount(column, amount[row] * count, len(lengths)) / np.maximum(left, 1e-9)
+        slowest = np.ones(len(first))
+        np.maximum.at(slowest, row, asked[column])
+        amount /= slowest
+        left = np.maximum(left - np.bincount(column, amount[row] * count, len(lengths)), 0)
+        order = np.lexsort((column, row))
+        held, bounds = np.repeat(lengths[column[order]], count[order]).tolist(), np.cumsum(np.bincount(row, count)).astype(int).tolist()
+        for begin, end, n in zip([0, *bounds], bounds, amount.tolist(), strict=False):
+            amounts[tuple(held[begin:end])] += n
+    return amounts
+
+
+def _knapsack(weight: np.ndarray, value: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the most valuable filling of each room takes each item, going back from the last one, and which rooms can be filled."""
+    best = np.full(size + 1, -np.inf)
+    best[0] = 0
+    taken = np.zeros((len(weight), size + 1), bool)
+    for k, (w, v) in enumerate(zip(weight.tolist(), value.tolist(), strict=True)):
+        worth = best[:-w] + v
+        taken[k, w:] = worth > best[w:]
+        np.maximum(best[w:], worth, out=best[w:])
+    return taken, best > -np.inf
+
+
+def _rounded(amounts: Counter, left: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Whole amounts; takes their pieces out of `left`. First all are rounded down, then as many as fit are used once more."""
+    spare = left - np.floor((1 - KEPT) * left).astype(np.int64)
+    before = spare.copy()
+    spare = spare.tolist()
+    used: Counter = Counter()
+    ranked = [(c, n, Counter(c).items()) for c, n in amounts.most_common()]
+    for more in (False, True):
+        for configuration, amount, pieces in ranked:
+            n = min(1 if more else int(KEPT * amount), *(spare[k] // m for k, m in pieces))
+            if n > 0:
+                used[configuration] += n
+                for k, m in pieces:
+                    spare[k] -= m * n
+    left -= before - np.array(spare)
+    return list(used.items())
 
 
 def _best_fit(left: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:

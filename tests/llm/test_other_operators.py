@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -37,6 +38,18 @@ def test_packing_places_every_piece(histogram):
     assert placed == histogram
 
 
+@pytest.mark.parametrize("times", [1, 100])
+def test_packing_is_done_by_the_program(monkeypatch, times):
+    """Of made-up lengths, few and many of each, most go into gapless configurations, and sequences are no more than with best fit alone."""
+    lengths = np.minimum(np.random.default_rng(4).lognormal(5.5, 1.2, 8000).astype(int) + 1, 2047)
+    histogram = {length: times * n for length, n in Counter(lengths.tolist()).items()}
+    best_fit, rest = packing._best_fit, []
+    monkeypatch.setattr(packing, "_best_fit", lambda left, size: rest.append(left.sum()) or best_fit(left, size))
+    sequences = sum(n for _, n in packing.solve(histogram, 2048))
+    alone = sum(n for _, n in best_fit(np.bincount(lengths, minlength=2049) * times, 2048))
+    assert sum(rest) < 0.4 * len(lengths) * times and sequences <= alone
+
+
 # Made-up turns from pieces that the template itself uses.
 _PIECES = st.lists(st.sampled_from(["### ", "</turn>", "\\", "\n", "user:", "é", "a"])).map("".join)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from itertools import combinations
 from random import Random
+from time import monotonic
 
 import pytest
 
@@ -85,7 +86,7 @@ def test_near_duplicates(docs, rows, monkeypatch, cluster):
 @pytest.mark.parametrize("size", [32 << 20, 200])
 def test_benchmark_text(spark, docs, rows, monkeypatch, size):
     monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", size)
-    items = [(1, rows[40][1][-150:]), (2, rows[1][1]), (3, "one two"), (4, None), (5, "")]
+    items = [(1, rows[40][1][-150:]), (2, rows[1][1]), (3, "one two"), (4, None), (5, ""), (6, "ban " * 40 + "end"), (7, "ban " * 14)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {r.doc_id: r for r in decontamination.find_benchmark_text(docs, benchmark).collect()}
 
@@ -106,6 +107,35 @@ def test_benchmark_text(spark, docs, rows, monkeypatch, size):
         assert (got[i].n_words, got[i].n_hit, sorted(got[i]["items"])) == (len(tokens(text)), len(hit), sorted(found))
 
 
+def test_benchmark_text_that_repeats_itself(spark):
+    """A million equal words against ten thousand take as long as any other text."""
+    docs = spark.createDataFrame([(1, "0 " * 1_000_000 + "end")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "0 " * 10_000)], "item_id long, text string")
+    begin = monotonic()
+    found = decontamination.find_benchmark_text(docs, benchmark).first()
+    assert (found.n_hit, found["items"], found.spans) == (1_000_000, [1], [(0, 1_000_000)]) and monotonic() - begin < 30
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_benchmark_text_of_few_words(spark, seed):
+    """Random made-up texts of two words share passages in every way."""
+    random = Random(seed)
+    texts = ["".join(random.choices(["a ", "b "], [9, 1], k=random.randint(0, 90))) for _ in range(60)]
+    items = ["".join(random.choices(["a ", "b "], [9, 1], k=random.randint(1, 40))) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for r in decontamination.find_benchmark_text(docs, benchmark).collect():
+        tokens, hit, found = r.text.split(), set(), set()
+        for item, text in enumerate(items):
+            known = runs(text.split(), min(13, len(text.split())))
+            for k, run in enumerate(runs(tokens, len(known[0]))):
+                if run in known:
+                    hit |= set(range(k, k + len(run)))
+                    found.add(item)
+        assert (r.n_hit, sorted(r["items"])) == (len(hit), sorted(found))
+        assert hit == {k for s in r.spans for k in range(s.first, s.end)}
+
+
 def test_licenses(spark):
     texts = [
         "x All Rights\nReserved. all rights reserved",
