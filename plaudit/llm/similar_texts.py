@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.components import connected_components, spanning_pairs
 from plaudit.llm.words import chunks, distinct_runs, mix
+from plaudit.session import bounded_broadcast
 
 #: Shingles of a tile compared in one task; a larger tile is compared in pairs of blocks.
 TILE_SHINGLES = 2_000_000
+#: Bytes of part digests that are brought together in one task.
+RANGE_BYTES = 16 << 20
 #: Sizes in a band differ by at most this factor.
 BAND = 2**0.5
 
@@ -44,8 +47,10 @@ def join_similar_texts(docs: DataFrame, shingle: int = 4, percent: int = 85) ->
     signed = texts.mapInArrow(lambda batches: bands.sign(batches), "doc_id long, n_shingles long, set_a long, set_b long, parts binary").checkpoint()
     # Texts with equal sets are one from here on.
     classes = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"), F.min("parts").alias("parts"))
-    shared = classes.where(F.octet_length("parts") > 0).select("rep", "parts").mapInArrow(_index, "part long, rep long, to long")
-    met = shared.repartition("part").sortWithinPartitions("part", "rep").mapInArrow(_meet, "a long, b long")
+    size = signed.agg(F.coalesce(F.sum(F.octet_length("parts")), F.lit(0))).first()[0]
+    ranges = max(2 * docs.sparkSession.sparkContext.defaultParallelism, -(-size // RANGE_BYTES))
+    parts = classes.where(F.octet_length("parts") > 0).select("rep", "parts").mapInArrow(_index(ranges), "range long, parts binary, reps binary, pairs binary")
+    met = parts.groupBy("range").applyInArrow(_meet, "a long, b long")
     links = connected_components(_confirm(texts, connected_components(met), bands))
     by_set = classes.select("set_a", "set_b", "rep").join(links.withColumnRenamed("node", "rep"), "rep", "left")
     by_set = by_set.select("set_a", "set_b", F.coalesce("component", "rep").alias("component_id"))
@@ -53,51 +58,46 @@ def join_similar_texts(docs: DataFrame, shingle: int = 4, percent: int = 85) ->
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each part that a batch has; sets that share one within the batch go on as a finished pair."""
-    for batch in batches:
-        packed = batch.column("parts")
-        parts = np.frombuffer(b"".join(packed.to_pylist()), np.uint64)
-        sizes = np.array([len(p.as_py()) // 8 for p in packed], np.int64)
-        rep = np.repeat(batch.column("rep").to_numpy(), sizes)
-        order = np.lexsort((rep, parts))
-        parts, rep = parts[order], rep[order]
-        begin = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(parts) else np.zeros(0, np.int64)
-        first = np.repeat(rep[begin], np.diff(np.append(begin, len(parts))))
-        pairs = spanning_pairs(rep[rep != first], first[rep != first])
-        columns = [
-            pa.array(np.concatenate([parts[begin], mix(pairs[:, 0].astype(np.uint64))]).view(np.int64)),
-            pa.array(np.concatenate([rep[begin], pairs[:, 0]])),
-            pa.array(np.concatenate([np.zeros(len(begin), np.int64), pairs[:, 1]]), mask=np.arange(len(begin) + len(pairs)) < len(begin)),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, ["part", "rep", "to"])
-
-
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs that join all sets with a part in common; rows come sorted by part."""
-    last, leader = None, 0
-    for batch in batches:
-        to = batch.column("to")
-        ready = ~np.asarray(to.is_null())
-        part, rep = (batch.column(c).to_numpy() for c in ("part", "rep"))
-        a, b = [rep[ready]], [to.drop_null().to_numpy()]
-        part, rep = part[~ready], rep[~ready]
-        if len(part):
-            begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            leaders = rep[begin]
-            if part[0] == last:
-                leaders[0] = leader
-            last, leader = part[-1], leaders[-1]
-            first = np.repeat(leaders, np.diff(np.append(begin, len(part))))
-            a.append(rep[rep != first])
-            b.append(first[rep != first])
-        pairs = spanning_pairs(np.concatenate(a), np.concatenate(b))
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+def _index(ranges: int):
+    """A row for each batch and range of part digests. Of sets that share a part within the batch one stands for all; they go on as pairs."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = batch.column("parts").to_pylist()
+            if not packed:
+                continue
+            rep = np.repeat(batch.column("rep").to_numpy(), [len(p) // 8 for p in packed])
+            parts, first, pairs = _leaders(np.frombuffer(b"".join(packed), np.uint64), rep)
+            at = ((parts >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            cuts = np.searchsorted(at, np.arange(ranges + 1, dtype=np.uint64)).tolist()
+            rows = [(k, parts[i:j].tobytes(), first[i:j].tobytes(), b"") for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if i < j]
+            rows.append((int(rep[0]) % ranges, b"", b"", pairs.tobytes()))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64(), *[pa.binary()] * 3], strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["range", "parts", "reps", "pairs"])
+
+    return index
+
+
+def _leaders(parts: np.ndarray, rep: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct parts in order, the first set of each, and pairs that join all sets with a part in common."""
+    order = np.lexsort((rep, parts))
+    parts, rep = parts[order], rep[order]
+    begin = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])[: len(parts)])
+    first = np.repeat(rep[begin], np.diff(np.append(begin, len(parts))))
+    return parts[begin], rep[begin], spanning_pairs(rep[rep != first], first[rep != first])
+
+
+def _meet(rows: pa.Table) -> pa.Table:
+    """Pairs that join all sets with a part in common in one range."""
+    parts, reps, pairs = (b"".join(rows[c].to_pylist()) for c in ("parts", "reps", "pairs"))
+    pairs = np.frombuffer(pairs, np.int64).reshape(-1, 2)
+    pairs = np.concatenate([pairs, _leaders(np.frombuffer(parts, np.uint64), np.frombuffer(reps, np.int64))[2]])
+    return pa.table([pairs[:, 0], pairs[:, 1]], ["a", "b"])
 
 
 def _confirm(texts: DataFrame, clusters: DataFrame, bands: _Bands) -> DataFrame:
     """Links (a, b) that connect what is linked within each cluster."""
-    members = texts.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
+    members = texts.join(bounded_broadcast(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))), "doc_id")
     sets = members.mapInArrow(lambda batches: bands.tiles(batches), "cluster long, band int, doc_id long, shingles binary").checkpoint()
     tile = ["cluster", "band"]
     sizes = sets.groupBy(*tile).agg(F.ceil(F.sum(F.octet_length("shingles")) / F.lit(8 * TILE_SHINGLES)).alias("blocks"), F.count("*").alias("n"))
