@@ -23,7 +23,7 @@ baseline, severity) are plain DataFrame jobs below.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,7 +36,7 @@ from plaudit.functions import round2_ratio, severity
 from plaudit.functions.weights import severity_of
 from plaudit.operators.running import running_totals
 from plaudit.operators.scoring import ORDER_KEY
-from plaudit.session import ship_package
+from plaudit.session import materialize, ship_package
 from plaudit.settings import DetectorSettings
 
 
@@ -271,7 +271,8 @@ def _slide_run(st: DetectorState, rules: DropRules, sc, c, ids, answers, positio
     st.cooldown -= stop - start
 
 
-def _fold(settings: DetectorSettings, trace: bool, fast: bool = True):
+def _fold(settings: DetectorSettings, trace: bool, fast: bool = True, every_batch: bool = False):
+    """The detector over sorted rows. With ``every_batch`` it gives a frame for each one it reads, even without alerts."""
     rules = DropRules(settings)
     timeout_us = None if settings.idle_timeout_ms is None else settings.idle_timeout_ms * 1000
 
@@ -373,7 +374,7 @@ def _fold(settings: DetectorSettings, trace: bool, fast: bool = True):
                     step(products[i], int(answers[i]), int(positions[i]), int(answered[i]), int(ids[i]),
                          int(scores[i]), int(cents[i]))
                     i += 1
-            if out:
+            if out or every_batch:
                 yield flush()
         close_product()
         if out:
@@ -416,6 +417,46 @@ def detect_drops(analysed: DataFrame, settings: DetectorSettings = DetectorSetti
     )
 
 
+def backtest(analysed: DataFrame, candidates: Sequence[DetectorSettings]) -> DataFrame:
+    """Alerts of the whole log under each of the settings, summed up per product.
+
+    The log is shuffled and sorted once; one pass over it carries a detector for each setting.
+    """
+    rows = materialize(_fold_input(analysed))
+    columns = [f.name for f in ALERT_SCHEMA.fields if not f.name.startswith("window_")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current: list[pd.DataFrame | None] = [None]
+
+        def in_turn() -> Iterator[pd.DataFrame]:
+            while current[0] is not None:
+                yield current[0]
+
+        # Each detector reads the current batch and then waits for the others before the next one.
+        folds = [_fold(s, trace=False, every_batch=True)(in_turn()) for s in candidates]
+        for current[0] in batches:
+            for k, fold in enumerate(folds):
+                yield next(fold)[columns].assign(setting=k)
+        current[0] = None
+        for k, fold in enumerate(folds):
+            for rest in fold:
+                yield rest[columns].assign(setting=k)
+
+    schema = T.StructType([f for f in ALERT_SCHEMA.fields if f.name in columns] + [T.StructField("setting", T.IntegerType())])
+    alerts = rows.mapInPandas(run, schema).groupBy("setting", "product").agg(
+        F.count("*").alias("alerts"),
+        F.count_if(F.col("trigger") == "idle").alias("idle_alerts"),
+        F.timestamp_micros(F.min("alert_time_us")).alias("first_alert"),
+        F.max("drop_percentage").alias("largest_drop"),
+    )
+    tried = F.array(*(F.struct(F.lit(k).alias("setting"), F.lit(s.baseline).alias("baseline_size"), F.lit(s.window).alias("window_size"), F.lit(s.threshold).cast("int").alias("threshold")) for k, s in enumerate(candidates)))
+    products = rows.select("product").distinct().select("product", F.inline(tried))
+    return products.join(alerts, ["setting", "product"], "left").select(
+        "baseline_size", "window_size", "threshold", "product",
+        F.coalesce("alerts", F.lit(0)).alias("alerts"), F.coalesce("idle_alerts", F.lit(0)).alias("idle_alerts"), "first_alert", "largest_drop",
+    )
+
+
 def detector_trace(analysed: DataFrame, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """One row per review or idle event: the action taken, baseline and cooldown after it."""
     return _fold_input(analysed).mapInPandas(_fold(settings, trace=True), TRACE_SCHEMA)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,10 @@ from plaudit.settings import DetectorSettings
 from plaudit.sources import stores
 
 
+#: Baseline sizes, window sizes and thresholds that a backtest tries by default, each with each.
+BACKTEST_SETTINGS = tuple(product((30, 60), (15, 30), (15, 20, 30)))
+
+
 def product_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One running-score snapshot per analysed review."""
     return ranking.product_ranking(inputs.scores(spark, tables_dir))
@@ -63,6 +70,12 @@ def detect_drops(spark: SparkSession, tables_dir: str, settings: DetectorSetting
     return drops.detect_drops(inputs.scores(spark, tables_dir), settings)
 
 
+def detector_backtest(spark: SparkSession, tables_dir: str, settings: Sequence[tuple[int, int, int]] = BACKTEST_SETTINGS) -> DataFrame:
+    """The detector over the whole history under several settings, each a baseline size, window size and threshold."""
+    candidates = [DetectorSettings(baseline=b, window=w, threshold=str(t)) for b, w, t in settings]
+    return drops.backtest(inputs.scores(spark, tables_dir), candidates)
+
+
 def idle_recheck(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """The alerts raised by idle re-checks."""
     return detect_drops(spark, tables_dir, settings).where(F.col("trigger") == "idle")

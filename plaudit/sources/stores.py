@@ -200,6 +200,14 @@ class StoredTables:
         if not fs.rename(source, self._fs(path)[0]):
             raise OSError(f"could not move {hidden} to {path}")
 
+    def last_batch(self, name: str, before: int | None = None) -> str | None:
+        """The folder of the last batch written under ``name``, or of the last one before ``before``."""
+        hpath, fs = self._fs(f"{self.root}/{name}")
+        names = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
+        batches = [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")]
+        found = max((n for n in batches if before is None or n < before), default=None)
+        return None if found is None else f"{self.root}/{name}/batch_id={found}"
+
     def _generation(self, table: str) -> int | None:
         hpath, fs = self._fs(f"{self.root}/{table}")
         if not fs.exists(hpath):
