@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plaudit.llm.words import chunks, text_bytes
+from plaudit.session import bounded_broadcast
 
 #: Space, one digit, 26 letters and 128 bytes of longer characters.
 SYMBOLS = 156
@@ -35,6 +36,8 @@ _SYMBOL = np.array(
 UNKNOWN = "und"
 #: Runs of four symbols in one part of the model, unless a single language has more.
 PART_GRAMS = 2_000_000
+#: Distinct texts learned of each language.
+LANGUAGE_TEXTS = 20_000
 
 
 @dataclass
@@ -55,15 +58,21 @@ class LanguageModel:
     parts: list[Broadcast]
 
 
-def train(docs: DataFrame, part_grams: int = PART_GRAMS) -> LanguageModel:
-    """Learn from the columns `text` and `lang` of all rows in which neither is null.
+def train(docs: DataFrame, part_grams: int = PART_GRAMS, texts: int = LANGUAGE_TEXTS) -> LanguageModel:
+    """Learn from the columns `text` and `lang` of rows in which neither is null.
 
-    Runs of four symbols are counted over all texts, and all are kept. The model grows with
+    Of a language with more than about `texts` distinct texts, a sample of that size is learned,
+    chosen by hash, with all copies of a text; so what reaches the driver is bounded for each
+    language. All runs of four symbols in the sample are kept. The model grows with
     the languages: parts of about `part_grams` runs are learned, and later used, one by one.
     """
+    labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
+    share = (F.lit(float(texts)) / F.approx_count_distinct(F.xxhash64("text"))).alias("share")
+    shares = bounded_broadcast(labelled.groupBy("lang").agg(share).checkpoint())
     counts = (
-        docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
-        .dropna()
+        labelled.join(shares, "lang")
+        .where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+        .select("text", "lang")
         .mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
@@ -96,13 +105,25 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "score", "bits")
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("bits", T.DoubleType())]
-    return docs.mapInArrow(_identify(model), T.StructType([*docs.schema.fields, *fields]))
+    predict = _predictor(model)
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from chunks([pa.RecordBatch.from_arrays([*batch.columns, *predict(batch)], [*batch.schema.names, "lang_pred", "score", "bits"])])
+
+    return docs.mapInArrow(identify, T.StructType([*docs.schema.fields, *fields]))
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`docs` without texts that have no language or that no learned language codes better than equal chances would."""
-    found = identify_language(docs.select(F.struct("*").alias("doc"), "text"), model)
-    return found.where(F.col("bits") < float(np.log2(SYMBOLS))).select("doc.*")
+    predict = _predictor(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = predict(batch)[2]
+            yield from chunks([batch.filter(pc.fill_null(pc.less(bits, float(np.log2(SYMBOLS))), False))])
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def _contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,39 +200,38 @@ def _code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     return bits
 
 
-def _identify(model: LanguageModel):
+def _predictor(model: LanguageModel):
+    """A function from a batch to the language, score and bits of its texts."""
     names = np.array([*model.languages, UNKNOWN], dtype=object)
     parts = model.parts
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column("text")
-            cost = np.zeros((len(column), len(names) - 1))
-            first = 0
-            for part in parts:
-                # Only a model of one part stays in memory. Encrypted broadcasts have no path to read again.
-                path = getattr(part, "_path", None)
-                levels = part.load_from_path(path) if path and len(parts) > 1 else part.value
-                row = 0
-                for piece in chunks([batch], size=1 << 20):
-                    symbols, before, bounds = _contexts(piece.column("text"))
-                    grams, at = np.unique(before.astype(np.int64) * SYMBOLS + symbols, return_inverse=True)
-                    filled = np.flatnonzero(np.diff(bounds))
-                    for k, language in enumerate(levels if len(filled) else (), first):
-                        cost[row + filled, k] = np.add.reduceat(_code_lengths(language, grams)[at], bounds[filled])
-                    row += len(piece)
-                first += len(levels)
-                del levels
-            lettered = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
-            known = lettered & (len(names) > 1)
-            best, score, mean = np.full(len(column), len(names) - 1), np.zeros(len(column)), np.full(len(column), np.nan)
-            if known.any():
-                best[known] = cost[known].argmin(1)
-                least = cost[known].min(1)
-                score[known] = 1 / np.exp2(least[:, None] - cost[known]).sum(1)
-                size = pc.binary_length(column.cast(pa.large_string())).to_numpy(zero_copy_only=False)
-                mean[known] = least / size[known]
-            found = [pa.array(names[best], pa.string()), pa.array(score), pa.array(mean, mask=~known)]
-            yield from chunks([pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, "lang_pred", "score", "bits"])])
-
-    return identify
+    def predict(batch: pa.RecordBatch) -> list[pa.Array]:
+        column = batch.column("text")
+        cost = np.zeros((len(column), len(names) - 1))
+        first = 0
+        for part in parts:
+            # Only a model of one part stays in memory. Encrypted broadcasts have no path to read again.
+            path = getattr(part, "_path", None)
+            levels = part.load_from_path(path) if path and len(parts) > 1 else part.value
+            row = 0
+            for piece in chunks([batch.select(["text"])], size=1 << 20):
+                symbols, before, bounds = _contexts(piece.column("text"))
+                grams, at = np.unique(before.astype(np.int64) * SYMBOLS + symbols, return_inverse=True)
+                filled = np.flatnonzero(np.diff(bounds))
+                for k, language in enumerate(levels if len(filled) else (), first):
+                    cost[row + filled, k] = np.add.reduceat(_code_lengths(language, grams)[at], bounds[filled])
+                row += len(piece)
+            first += len(levels)
+            del levels
+        lettered = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)
+        known = lettered & (len(names) > 1)
+        best, score, mean = np.full(len(column), len(names) - 1), np.zeros(len(column)), np.full(len(column), np.nan)
+        if known.any():
+            best[known] = cost[known].argmin(1)
+            least = cost[known].min(1)
+            score[known] = 1 / np.exp2(least[:, None] - cost[known]).sum(1)
+            size = pc.binary_length(column.cast(pa.large_string())).to_numpy(zero_copy_only=False)
+            mean[known] = least / size[known]
+        return [pa.array(names[best], pa.string()), pa.array(score), pa.array(mean, mask=~known)]
+
+    return predict

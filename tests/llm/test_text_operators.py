@@ -165,6 +165,16 @@ def test_language(spark):
     assert {r.lang_pred for r in language.identify_language(spark.createDataFrame(texts, "text string"), nothing).collect()} == {"und"}
 
 
+def test_learning_from_a_sample(spark):
+    """A bound on a language's texts leaves smaller languages whole, and its own texts are still known."""
+    english = [(f"the cat number {i} and the dog went to the old house with their friends", "en") for i in range(2000)]
+    taught = spark.createDataFrame([*english, ("der hund und die katze gingen in das alte haus", "de")], "text string, lang string")
+    texts = spark.createDataFrame([("their dog went with the cat",), ("das haus und der hund",), (None,), ("12",)], "text string")
+    model = language.train(taught, texts=50)
+    assert [r.lang_pred for r in language.identify_language(texts.coalesce(1), model).collect()] == ["en", "de", "und", "und"]
+    assert language.keep_known_languages(texts, model).count() == 2
+
+
 def test_small_languages_beside_large_ones(spark):
     """Twenty languages of made-up noise with 65,536 frequent runs each leave small ones their own; a model in parts gives equal results."""
     noise = "array_join(transform(sequence(1, 10000), i -> md5(concat(id, '-', i))), '')"
