@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from plaudit.llm.components import connected_components, spanning_pairs
 from plaudit.llm.words import _random, chunks, distinct_runs, mix
+from plaudit.session import bounded_broadcast
 
 #: Symbols in a chunk.
 CHUNK = 6
@@ -59,13 +60,13 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """`docs` with one document of each group of near duplicates, the one with the smallest doc_id."""
     groups = group_near_duplicates(docs, shingle, percent)
-    copies = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = groups.where("component_id != doc_id").select("doc_id").checkpoint()
+    return docs.join(bounded_broadcast(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def _confirm(texts: DataFrame, clusters: DataFrame, sketch: _Sketch) -> DataFrame:
     """Links (a, b) that connect what is linked within each cluster."""
-    members = texts.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
+    members = texts.join(bounded_broadcast(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))), "doc_id")
     sets = members.mapInArrow(lambda batches: sketch.sets(batches), "cluster long, doc_id long, shingles binary").checkpoint()
     sizes = sets.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("shingles")) / F.lit(8 * CLUSTER_SHINGLES)).alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))

@@ -115,7 +115,10 @@ def solve(histogram: dict[int, int], size: int, rounds: int = 400, rate: float =
 
 
 def _program(pieces: np.ndarray, size: int, rounds: int, rate: float) -> Counter:
-    """Fractional amounts of gapless configurations that together use no more than the pieces of each length."""
+    """Fractional amounts of gapless configurations that together use no more than the pieces of each length.
+
+    A configuration is kept as its sorted lengths in 16 or 32 bits each, as there are some hundred thousand.
+    """
     lengths = np.flatnonzero(pieces)
     amounts: Counter = Counter()
     if not len(lengths):
@@ -155,12 +158,18 @@ def _program(pieces: np.ndarray, size: int, rounds: int, rate: float) -> Counter
         amount /= slowest
         left = np.maximum(left - np.bincount(column, amount[row] * count, len(lengths)), 0)
         order = np.lexsort((column, row))
-        held, bounds = np.repeat(lengths[column[order]], count[order]).tolist(), np.cumsum(np.bincount(row, count)).astype(int).tolist()
+        held = np.repeat(lengths[column[order]], count[order]).astype(_kind(size))
+        bounds = (np.cumsum(np.bincount(row, count)).astype(np.int64) * held.itemsize).tolist()
+        data = held.tobytes()
         for begin, end, n in zip([0, *bounds], bounds, amount.tolist(), strict=False):
-            amounts[tuple(held[begin:end])] += n
+            amounts[data[begin:end]] += n
     return amounts
 
 
+def _kind(size: int) -> type:
+    return np.uint16 if size < 1 << 16 else np.uint32
+
+
 def _knapsack(weight: np.ndarray, value: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Whether the most valuable filling of each room takes each item, going back from the last one, and which rooms can be filled."""
     best = np.full(size + 1, -np.inf)
@@ -179,10 +188,15 @@ def _rounded(amounts: Counter, left: np.ndarray) -> list[tuple[tuple[int, ...],
     before = spare.copy()
     spare = spare.tolist()
     used: Counter = Counter()
-    ranked = [(c, n, Counter(c).items()) for c, n in amounts.most_common()]
+    ranked = sorted(amounts, key=amounts.get, reverse=True)
     for more in (False, True):
-        for configuration, amount, pieces in ranked:
-            n = min(1 if more else int(KEPT * amount), *(spare[k] // m for k, m in pieces))
+        for packed in ranked:
+            wanted = 1 if more else int(KEPT * amounts[packed])
+            if not wanted:
+                break
+            configuration = tuple(np.frombuffer(packed, _kind(len(left) - 1)).tolist())
+            pieces = Counter(configuration).items()
+            n = min(wanted, *(spare[k] // m for k, m in pieces))
             if n > 0:
                 used[configuration] += n
                 for k, m in pieces:
