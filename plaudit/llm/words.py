@@ -59,13 +59,18 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word's bytes; equal words have equal hashes in every batch and task."""
-        if not len(self):
-            return np.zeros(0, np.uint64)
-        table, powers, inverse = _tables(seed, self.lower, len(self.data))
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(table[self.data] * powers[: len(self.data)], out=sums[1:])
-        found = (sums[self.end] - sums[self.start]) * inverse[self.start]
-        return mix(found + (self.end - self.start).astype(np.uint64))
+        found, i = np.zeros(len(self), np.uint64), 0
+        # About a chunk of bytes at a time, as each byte takes several numbers; a longer word is taken whole.
+        while i < len(self):
+            begin = self.start[i]
+            j = max(i + 1, int(np.searchsorted(self.end, begin + CHUNK_BYTES, "right")))
+            data, start, end = self.data[begin : self.end[j - 1]], self.start[i:j] - begin, self.end[i:j] - begin
+            table, powers, inverse = _tables(seed, self.lower, len(data))
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(table[data] * powers[: len(data)], out=sums[1:])
+            found[i:j] = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+            i = j
+        return found
 
     def windows(self, hashes: np.ndarray, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Start index and hash of every run of `size` consecutive words of one text."""
