@@ -89,6 +89,8 @@ def test_downstream_streams_resume_across_scoring_batches(spark, split_tables, s
         ):
             query.awaitTermination()
             assert query.exception() is None
+        # An input that ends here may go on later; the idle alerts of its end must not stay.
+        alerts.finish_replay(alert_outputs)
 
     scoring_stream.start_replay_until(spark, answers, topic_path, catalog, outputs, f"{root}/sck", stop_after=2)
     downstream()
@@ -96,9 +98,8 @@ def test_downstream_streams_resume_across_scoring_batches(spark, split_tables, s
     downstream()
     scoring_stream.start_replay_until(spark, answers, topic_path, catalog, outputs, f"{root}/sck")
     downstream()
-    alerts.finish_replay(alert_outputs, alerts.DetectorSettings(), 10**6)
     _same(tables.read("product_ranking"), detection.product_ranking(spark, sf001))
-    _same(alert_outputs.tables.read("product_alerts"), detection.upsert_alerts(spark, sf001))
+    _same(alert_outputs.read(), detection.upsert_alerts(spark, sf001))
 
 
 def test_late_files_are_not_dropped(spark, sf001, tmp_path):
@@ -141,3 +142,93 @@ def test_alert_fold_holds_no_product():
     second = pd.concat([*fold(iter([state, *frames(130, 400)]))])
     cut = pd.concat([first[first["kind"] == "alert"], second])
     assert (whole["kind"] == "alert").sum() > 2 and whole.to_dict("records") == cut.to_dict("records")
+
+
+def _scored(spark, folder, batch, answers, start=0):
+    """Write made-up analysed rows of one product, an answer a second, as a batch of the log."""
+    from pyspark.sql import functions as F
+
+    rows = [(k, score) for k, score in enumerate(answers, start)]
+    log = spark.createDataFrame(rows, "answer_id long, sentiment_score int").select(
+        F.timestamp_seconds("answer_id").alias("window_start"), F.timestamp_seconds("answer_id").alias("answered_at"),
+        "answer_id", F.lit(0).alias("item_pos"), F.col("answer_id").alias("id"), F.lit("P").alias("product"), "sentiment_score",
+        F.lit("broke after a day").alias("body"), F.timestamp_seconds("answer_id").alias("timestamp"),
+        F.lit(1.0).alias("weight"), F.lit(100).cast("long").alias("weight_cents"),
+        F.lit("P").alias("declared_product"), F.lit("NEGATIVE").alias("declared_sentiment"),
+    )
+    log.coalesce(1).write.parquet(f"{folder}/batch_id={batch}")
+
+
+def _tick(spark, folder, second):
+    spark.sql(f"SELECT timestamp_seconds({second}) AS timestamp").coalesce(1).write.mode("append").parquet(folder)
+
+
+def _alert_times(frame, column="timestamp"):
+    return sorted(int(r[0]) for r in frame.selectExpr(f"unix_seconds({column})").collect())
+
+
+#: 60 good reviews and 20 bad ones: an alert, then a cooldown that silence ends early with a second one.
+COLLAPSE = [90] * 60 + [20] * 20
+
+
+def test_silent_product_is_checked_by_the_clock(spark, tmp_path):
+    """No new answer is needed, also not after a restart, and the check is made once."""
+    log, ticks = str(tmp_path / "log"), str(tmp_path / "ticks")
+    _scored(spark, log, 0, COLLAPSE)
+    _tick(spark, ticks, 85)
+    outputs = alerts.AlertOutputs(spark, str(tmp_path / "alerts"), None, log)
+
+    def run():
+        clock = spark.readStream.schema("timestamp timestamp").parquet(ticks)
+        stream = ranking.analysed_log_stream(spark, log)
+        topic_stream.run_to_end(alerts.start_alerts(stream, outputs, str(tmp_path / "checkpoint"), clock=clock))
+        return _alert_times(outputs.tables.log("product_alerts", alerts.ALERT_CHANGES))
+
+    early = run()
+    assert early and max(early) < 80
+    _tick(spark, ticks, 88)
+    assert run() == early
+    _tick(spark, ticks, 89)
+    assert run() == [*early, 89]
+    _tick(spark, ticks, 500)
+    assert run() == [*early, 89]
+
+
+@pytest.mark.parametrize("gap", [3, 30])
+def test_alerts_of_an_ended_input_hold_until_it_goes_on(spark, tmp_path, gap):
+    """After an early answer they are gone; after a late one they stay, and nobody summarises them again."""
+    log = str(tmp_path / "log")
+    _scored(spark, log, 0, COLLAPSE)
+    outputs = alerts.AlertOutputs(spark, str(tmp_path / "alerts"), None, log)
+
+    def run():
+        stream = ranking.analysed_log_stream(spark, log)
+        topic_stream.run_to_end(alerts.start_alerts(stream, outputs, str(tmp_path / "checkpoint")))
+
+    run()
+    alerts.finish_replay(outputs)
+    assert _alert_times(outputs.read()) == [89]
+    first = outputs.read().first()["summary"]
+    _scored(spark, log, 1, [20], start=79 + gap)
+    run()
+    assert (_alert_times(outputs.read()) == [89]) == (gap == 30)
+    if gap == 30:
+        assert outputs.read().first()["summary"] == first
+
+
+def test_clock_ticks(spark, tmp_path):
+    """The built-in clock reaches a live query at its interval."""
+    import time
+
+    log = str(tmp_path / "log")
+    _scored(spark, log, 0, COLLAPSE)
+    outputs = alerts.AlertOutputs(spark, str(tmp_path / "alerts"), None, log)
+    query = alerts.start_alerts(ranking.analysed_log_stream(spark, log), outputs, str(tmp_path / "checkpoint"),
+                                clock=alerts.seconds(spark), every="1 second")
+    try:
+        deadline = time.time() + 90
+        while time.time() < deadline and query.exception() is None and 89 not in _alert_times(outputs.read()):
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert _alert_times(outputs.read()) == [89]
