@@ -9,7 +9,7 @@ smaller id so that their output is deterministic.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from plaudit.operators.running import running_totals
 
 TOP_K = 15
 
+AddTexts = Callable[[DataFrame], DataFrame]
+
 
 def _only(df: DataFrame, products: Sequence[str] | None, column: str = "product") -> DataFrame:
     return df if products is None else df.where(F.col(column).isin(list(products)))
@@ -89,38 +91,33 @@ def review_feed(analysis: DataFrame, products: Sequence[str] | None = None) -> D
     )
 
 
-def _top(analysis: DataFrame, products, order, body) -> DataFrame:
-    return (
-        _only(analysis, products)
-        .select(
-            "id",
-            "product",
-            "sentiment_score",
-            round2_half_up(F.col("weight")).alias("weight"),
-            body,
-            "timestamp",
-            F.col("weight").alias("_w"),
-        )
-        .orderBy(*order, "id")
-        .limit(TOP_K)
-        .drop("_w")
+def _top(analysis: DataFrame, products, order, body, add_texts) -> DataFrame:
+    top = _only(analysis, products).orderBy(order, "id").limit(TOP_K)
+    if add_texts is not None:
+        top = add_texts(top).orderBy(order, "id").limit(TOP_K)
+    return top.select(
+        "id", "product", "sentiment_score", round2_half_up(F.col("weight")).alias("weight"), body, "timestamp"
     )
 
 
-def best_reviews(analysis: DataFrame, products: Sequence[str] | None = None) -> DataFrame:
-    return _top(analysis, products, [F.desc("sentiment_score")], F.col("body"))
+# The reports below show few reviews of many. An analysis may come without its texts when
+# ``add_texts`` gives the picked rows their ``body``: then no other text is moved.
+
+
+def best_reviews(analysis: DataFrame, products: Sequence[str] | None = None, add_texts: AddTexts | None = None) -> DataFrame:
+    return _top(analysis, products, F.desc("sentiment_score"), F.col("body"), add_texts)
 
 
-def worst_reviews(analysis: DataFrame, products: Sequence[str] | None = None) -> DataFrame:
-    return _top(analysis, products, [F.asc("sentiment_score")], F.col("body"))
+def worst_reviews(analysis: DataFrame, products: Sequence[str] | None = None, add_texts: AddTexts | None = None) -> DataFrame:
+    return _top(analysis, products, F.asc("sentiment_score"), F.col("body"), add_texts)
 
 
-def highest_weight_reviews(analysis: DataFrame, products: Sequence[str] | None = None) -> DataFrame:
-    return _top(analysis, products, [F.desc("_w")], F.substring("body", 1, 120).alias("body_preview"))
+def highest_weight_reviews(analysis: DataFrame, products: Sequence[str] | None = None, add_texts: AddTexts | None = None) -> DataFrame:
+    return _top(analysis, products, F.desc("weight"), F.substring("body", 1, 120).alias("body_preview"), add_texts)
 
 
-def lowest_weight_reviews(analysis: DataFrame, products: Sequence[str] | None = None) -> DataFrame:
-    return _top(analysis, products, [F.asc("_w")], F.substring("body", 1, 120).alias("body_preview"))
+def lowest_weight_reviews(analysis: DataFrame, products: Sequence[str] | None = None, add_texts: AddTexts | None = None) -> DataFrame:
+    return _top(analysis, products, F.asc("weight"), F.substring("body", 1, 120).alias("body_preview"), add_texts)
 
 
 def alert_annotations(alerts: DataFrame, products: Sequence[str] | None = None) -> DataFrame:

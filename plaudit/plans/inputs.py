@@ -8,13 +8,16 @@ tables left by an earlier run).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plaudit.operators import scoring
 from plaudit.settings import ScoringSettings, WeightSettings
 from plaudit.sources import topic
 
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -87,3 +90,25 @@ def analysed(
 def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analysed log without the review texts."""
     return analysed(spark, tables_dir, with_body=False)
+
+
+def with_texts(spark: SparkSession, tables_dir: str, top: DataFrame, settings: ScoringSettings = ScoringSettings()) -> DataFrame:
+    """The few rows of a top report over :func:`scores`, with the ``body`` that was scored.
+
+    The rows are computed first. Their windows then tell the scan which part of the
+    topic to read, so no other text is parsed or moved."""
+    top = spark.createDataFrame(top.toArrow(), top.schema)
+    length = settings.window_seconds * 1_000_000
+    starts = [r[0] for r in top.select(F.unix_micros("window_start")).distinct().collect()]
+    time = F.col("msg_time")
+    ranges = [(time >= F.timestamp_micros(F.lit(s))) & (time < F.timestamp_micros(F.lit(s + length))) for s in starts]
+    sent = messages(spark, tables_dir, collapse_copies=False).where(reduce(or_, ranges, F.lit(False)))
+    reviews = topic.decode_reviews(sent, catalog(spark, tables_dir)).select(
+        scoring.window_start_of(time, settings.window_seconds).alias("window_start"), "id", "body",
+        F.struct("msg_time", "msg_partition", "msg_offset").alias("_order"),
+    )
+    keys = ["window_start", "id"]
+    texts = reviews.join(F.broadcast(top.select(*keys)), keys, "left_semi").groupBy(*keys).agg(
+        F.min_by("body", "_order").alias("body")
+    )
+    return top.join(texts, keys, "left")

@@ -90,20 +90,26 @@ def review_feed(spark: SparkSession, tables_dir: str, products=None) -> DataFram
     return reports.review_feed(merged_analysis(spark, tables_dir), products)
 
 
+def _top_reviews(spark: SparkSession, tables_dir: str, report, products) -> DataFrame:
+    """A report of the top reviews, ranked without texts; only those shown are then looked up."""
+    ranked = merged_analysis(spark, tables_dir, "product", "sentiment_score", "weight", "timestamp", "window_start")
+    return report(ranked, products, lambda top: inputs.with_texts(spark, tables_dir, top))
+
+
 def best_reviews(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:
-    return reports.best_reviews(merged_analysis(spark, tables_dir), products)
+    return _top_reviews(spark, tables_dir, reports.best_reviews, products)
 
 
 def worst_reviews(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:
-    return reports.worst_reviews(merged_analysis(spark, tables_dir), products)
+    return _top_reviews(spark, tables_dir, reports.worst_reviews, products)
 
 
 def highest_weight_reviews(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:
-    return reports.highest_weight_reviews(merged_analysis(spark, tables_dir), products)
+    return _top_reviews(spark, tables_dir, reports.highest_weight_reviews, products)
 
 
 def lowest_weight_reviews(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:
-    return reports.lowest_weight_reviews(merged_analysis(spark, tables_dir), products)
+    return _top_reviews(spark, tables_dir, reports.lowest_weight_reviews, products)
 
 
 def raw_scores(spark: SparkSession, tables_dir: str, products=None) -> DataFrame:

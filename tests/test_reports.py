@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
 
 from plaudit.operators import ranking, reports
+from plaudit.plans import scoring
 
 DAY = [datetime(2026, 3, d) for d in range(1, 10)]
 
@@ -65,6 +67,26 @@ def test_best_and_worst_reviews_break_ties_by_id(analysis):
     assert [r.id for r in reports.lowest_weight_reviews(analysis).collect()] == list(range(15))
 
 
+def test_top_reports_add_texts_to_the_picked_rows_only(analysis):
+    picked = []
+
+    def add_texts(top):
+        picked.append(top.count())
+        return top.join(analysis.select("id", "body"), "id")
+
+    for report in (reports.best_reviews, reports.worst_reviews, reports.highest_weight_reviews, reports.lowest_weight_reviews):
+        assert report(analysis.drop("body"), None, add_texts).collect() == report(analysis).collect()
+    assert picked == [15] * 4
+
+
+def test_top_reviews_are_ranked_without_texts(spark, sf0001, capsys):
+    """No exchange before the limit carries a body."""
+    ranked = scoring.merged_analysis(spark, sf0001, "product", "sentiment_score", "weight", "timestamp", "window_start")
+    ranked.explain("formatted")
+    moved = re.findall(r"\) Exchange *\n(Input.*)\n(Arguments: hashpartitioning.*)", capsys.readouterr().out)
+    assert len(moved) >= 2 and not any("body" in columns for columns, _ in moved)
+
+
 def test_product_filter_is_exact(analysis):
     feed = reports.review_feed(analysis, ["AB"]).collect()
     assert [(r.id, r.body_preview) for r in feed] == [(99, "x" * 150)]
