@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from plaudit.llm import similar_texts
 
@@ -55,3 +57,17 @@ def test_similar_texts(spark, monkeypatch, percent, tile):
 
 def test_empty_table(spark):
     assert similar_texts.join_similar_texts(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_and_sets_are_not_written(spark, tmp_path):
+    random = Random(1)
+    texts = [" ".join(f"w{random.randrange(10**6)}" for _ in range(3000)) for _ in range(100)]
+    docs = spark.createDataFrame([(i, t + tail, "") for i, t in enumerate(texts) for tail in ("", " more")], SCHEMA)
+    docs = docs.withColumn("doc_id", F.monotonically_increasing_id())
+    docs.write.parquet(f"{tmp_path}/docs")
+    folder = Path(re.sub("^file:", "", spark.sparkContext.getCheckpointDir()))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = size()
+    found = similar_texts.join_similar_texts(spark.read.parquet(f"{tmp_path}/docs"))
+    assert found.select("component_id").distinct().count() == 100
+    assert size() - before < 2 * sum(map(len, texts)) / 4
