@@ -205,6 +205,9 @@ ALERT_COLUMNS = [
 _FIRST_SCREEN = 32
 _SCREEN_ROWS = 4096
 
+# Consecutive rows of a product whose windows are built together.
+_WINDOW_CHUNK = 1024
+
 
 def _steady_candidate(rules: DropRules, st: DetectorState, sc: np.ndarray, c: np.ndarray, start: int) -> int:
     """In steady state (window full, no cooldown) every check that does not alert
@@ -516,41 +519,27 @@ def _baseline_sums(first: DataFrame) -> DataFrame:
 def _full_windows(analysed: DataFrame, settings: DetectorSettings) -> DataFrame:
     """Per row at position ``n >= B + W``: sums and bodies of rows ``n - W + 1 .. n``.
 
-    Each row after the baseline is copied to the ``W`` windows it belongs to, and
-    every window is one small group keyed by ``(product, n)``; the hot product is
-    spread over many keys.
+    Each product's rows are cut into chunks of consecutive positions, so a busy product is
+    spread over many tasks. Only the last ``W - 1`` rows of a chunk are copied, to begin the
+    windows of the next one.
     """
     b, w = settings.baseline, settings.window
-    positioned = _positions(analysed).where(F.col("review_pos") > b)
-    copies = positioned.select(
-        "product",
-        "review_pos",
-        "id",
-        "sentiment_score",
-        "weight_cents",
-        "body",
-        F.explode(F.sequence(F.col("review_pos"), F.col("review_pos") + (w - 1))).alias("_target"),
-    ).where(F.col("_target") >= b + w)
-    entry = F.struct(
-        F.col("review_pos").alias("pos"),
-        F.col("id").alias("id"),
-        (F.col("sentiment_score").cast("long") * F.col("weight_cents")).alias("sc"),
-        F.col("weight_cents").alias("c"),
-        F.col("body").alias("body"),
+    size = max(_WINDOW_CHUNK, w)
+    position = F.col("review_pos")
+    chunk = F.floor(position / size)
+    rows = _positions(analysed).where(position > b).select(
+        "product", "review_pos", "id", "sentiment_score", "weight_cents", "body",
+        F.explode(F.sequence(chunk, F.floor((position + (w - 1)) / size))).alias("_chunk"),
     )
-    grouped = copies.groupBy("product", F.col("_target").alias("review_pos")).agg(
-        F.sort_array(F.collect_list(entry)).alias("_rows"),
-        F.sum(F.col("sentiment_score").cast("long") * F.col("weight_cents")).alias("_wsc"),
-        F.sum("weight_cents").alias("_wc"),
+    window = Window.partitionBy("product", "_chunk").orderBy("review_pos").rowsBetween(1 - w, 0)
+    sums = rows.select(
+        "product", "review_pos", "id", "_chunk",
+        F.sum(F.col("sentiment_score").cast("long") * F.col("weight_cents")).over(window).alias("_wsc"),
+        F.sum("weight_cents").over(window).alias("_wc"),
+        F.collect_list(F.struct("body")).over(window).alias("_rows"),
     )
-    complete = (F.size("_rows") == w) & (F.element_at("_rows", -1)["pos"] == F.col("review_pos"))
-    return grouped.where(complete).select(
-        "product",
-        "review_pos",
-        F.element_at("_rows", -1)["id"].alias("id"),
-        "_wsc",
-        "_wc",
-        F.transform("_rows", lambda r: r["body"]).alias("bodies"),
+    return sums.where((position >= b + w) & (F.col("_chunk") == chunk)).select(
+        "product", "review_pos", "id", "_wsc", "_wc", F.col("_rows")["body"].alias("bodies")
     )
 
 

@@ -35,3 +35,17 @@ def test_fast_path_matches_event_path(spark):
     assert len(fast) > 10
     assert {r[6] for r in fast} == {"review", "idle"}
     assert fast == slow
+
+
+def test_windows_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(drops, "_WINDOW_CHUNK", 16)
+    rows = [(p, dt.datetime(2024, 1, 1, 0, n // 7), n, 0, n, 1 + n * 37 % 100, 50 + n % 90, f"{p}{n}") for p, size in (("A", 131), ("B", 75), ("C", 74)) for n in range(size)]
+    log = spark.createDataFrame(rows, "product string, window_start timestamp, answer_id long, item_pos int, id long, sentiment_score int, weight_cents long, body string")
+    got = {(r.product, r.review_pos): (r.id, r.current_average, r.bodies) for r in drops.recent_window(log).collect()}
+    expected = {}
+    for p in "ABC":
+        mine = [r for r in rows if r[0] == p]
+        for n in range(75, len(mine) + 1):
+            last = mine[n - 15 : n]
+            expected[p, n] = last[-1][4], sum(r[5] * r[6] for r in last) / sum(r[6] for r in last), [r[7] for r in last]
+    assert got == expected
