@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from plaudit.operators import scoring
@@ -49,3 +51,17 @@ def test_large_catalog_path_gives_the_same_items(spark, data_root, monkeypatch):
     joined = scoring.explode_items(scoring.parse_answers(answers, catalog))
     assert inline.count() == joined.count() > 0
     assert inline.exceptAll(joined).count() == 0
+
+
+def test_many_long_prompts_take_little_memory(spark):
+    requests = spark.range(4000, numPartitions=1).select(
+        F.timestamp_seconds("id").alias("window_start"), F.lit(0).alias("request_pos"), F.lit(1).alias("reviews_sent"),
+        F.repeat(F.lpad(F.col("id").cast("string"), 10, "0"), 10_000).alias("prompt"),
+    )
+    # A model that answers with its process's memory in MB.
+    def model():
+        return lambda prompt: str(int(Path("/proc/self/statm").read_text().split()[1]) * 4096 >> 20)
+
+    used = [int(r.envelope) for r in scoring.score_reviews(requests, model).select("envelope").collect()]
+    assert len(used) == 4000
+    assert max(used) < 400, max(used)
