@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import reference as R
 from plaudit.plans import detection, ingest, scoring
@@ -232,3 +234,26 @@ def test_clock_ticks(spark, tmp_path):
     finally:
         query.stop()
     assert _alert_times(outputs.read()) == [89]
+
+
+def test_ingest_spreads_a_large_partition(spark):
+    # Messages made up for the test.
+    value = F.format_string('{"id": %d, "timestamp": 0, "product": "P", "sentiment": "POSITIVE", "body": "%s"}', "id", F.sha2(F.col("id").cast("string"), 512))
+    batch = spark.range(40_000, numPartitions=1).select(
+        F.col("id").alias("msg_offset"), F.lit(0).alias("msg_partition"), F.timestamp_seconds("id").alias("msg_time"), value.alias("msg_value")
+    )
+    largest = []
+
+    class Tables:
+        def write_batch(self, table, rows, batch_id):
+            largest.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first())
+
+        def write_once(self, rows, path):
+            assert rows.count() + largest[0][1] == 40_000
+
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        ingest_stream.ingest_batch(Tables(), spark.createDataFrame([("P",)], "product_code string"), "")(batch, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert largest[0][0] < 20_000
