@@ -189,13 +189,13 @@ class StoredTables:
         hpath, fs = self._fs(path)
         return fs.exists(hpath)
 
-    def write_once(self, df: DataFrame, path: str) -> None:
+    def write_once(self, df: DataFrame, path: str, *partition_by: str) -> None:
         """Write ``df`` to ``path`` unless it is already there. The folder gets its name
         only when it is complete, so readers and streams see all of its files or none."""
         if self.path_exists(path):
             return
         hidden = f"{path.rpartition('/')[0]}/_writing-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(hidden)
+        df.write.partitionBy(*partition_by).parquet(hidden)
         source, fs = self._fs(hidden)
         if not fs.rename(source, self._fs(path)[0]):
             raise OSError(f"could not move {hidden} to {path}")

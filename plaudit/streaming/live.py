@@ -120,8 +120,16 @@ class LiveScoring:
             requests = requests.join(taken, "window_start", "left").withColumn("request_pos", (F.col("request_pos") + F.coalesce("taken", F.lit(0))).cast("int"))
         blocks = max(1, -(-span["n"] // (STORED_REQUESTS * self.settings.max_rows_per_request)))
         window = F.floor(F.unix_seconds("window_start") / self.settings.window_seconds)
+        place = F.xxhash64("window_start", "request_pos")
+        requests = requests.withColumn("block", F.pmod(place, F.lit(blocks)).cast("int"))
+        if blocks > 1:
+            # Built and stored once, so that a block reads its own requests only, with a file for each core.
+            cores = self.spark.sparkContext.defaultParallelism
+            path = f"{self.root}/requests/step={step}"
+            self.files.write_once(requests.repartition("block", F.pmod(F.hash("window_start", "request_pos"), F.lit(cores))), path, "block")
+            requests = self.spark.read.schema(requests.schema).parquet(path)
         for block in range(blocks):
-            part = requests.where(F.pmod(F.xxhash64("window_start", "request_pos"), F.lit(blocks)) == block)
+            part = requests.where(F.col("block") == block)
             answers = scoring.score_reviews(part, self.make_model).select(
                 (window * WINDOW_REQUESTS + F.col("request_pos")).alias("answer_id"), "window_start", "answered_at", "call_error", "envelope"
             )

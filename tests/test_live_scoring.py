@@ -136,3 +136,13 @@ def test_read_offsets_stay_small(spark, tmp_path, monkeypatch):
         got += rows
     assert sorted(got) == [(p, o) for p in (0, 1) for o in range(64)]
     assert sorted(tuple(r) for r in messages.ranges().collect()) == [(p, b, 16 * b, 16 * b + 15) for p in (0, 1) for b in range(4)]
+
+
+def test_requests_of_many_blocks_are_built_once(spark, sf0001, tmp_path, monkeypatch):
+    one = live.live_scoring_job(spark, sf0001).collect()
+    monkeypatch.setattr(live, "STORED_REQUESTS", 8)
+    many = live.live_scoring_job(spark, sf0001, root=f"{tmp_path}/live").collect()
+    assert sorted(one) == sorted(many)
+    stored = spark.read.parquet(f"{tmp_path}/live/requests")
+    assert stored.select("block").distinct().count() > 1
+    assert stored.count() == spark.read.parquet(f"{tmp_path}/live/answers").where("step % 2 = 0").count()
