@@ -236,6 +236,15 @@ def test_clock_ticks(spark, tmp_path):
     assert _alert_times(outputs.read()) == [89]
 
 
+def test_split_export_parts_of_several_files(spark, tmp_path):
+    folder = scoring_stream.split_export(spark.range(3000).repartition(5), f"{tmp_path}/export", 3, "id", files=2)
+    files = sorted(Path(folder).glob("*.parquet"), key=lambda f: f.stat().st_mtime_ns)
+    assert len(files) == 6
+    parts = [{r.id for r in spark.read.parquet(*map(str, files[i : i + 2])).collect()} for i in (0, 2, 4)]
+    assert sum(map(len, parts)) == 3000
+    assert max(parts[0]) < min(parts[1]) and max(parts[1]) < min(parts[2])
+
+
 def test_ingest_spreads_a_large_partition(spark):
     # Messages made up for the test.
     value = F.format_string('{"id": %d, "timestamp": 0, "product": "P", "sentiment": "POSITIVE", "body": "%s"}', "id", F.sha2(F.col("id").cast("string"), 512))
