@@ -112,7 +112,7 @@ def summarized_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSe
     """
     analysed = materialize(inputs.analysed(spark, tables_dir))
     alerts = materialize(drops.detect_alerts(analysed, settings))
-    texts = summaries.summarize_alerts(drops.alert_window_rows(alerts, analysed), make_model)
+    texts = summaries.summarize_alerts(drops.alert_window_texts(alerts, analysed), make_model)
     reported = alerts.select(*drops.ALERT_COLUMNS[:-1], F.timestamp_micros("alert_time_us").alias("alert_time"))
     return reported.join(texts, ["product", "alert_seq"], "left").select(
         *drops.ALERT_COLUMNS, F.coalesce("summary", F.lit(None).cast("string")).alias("summary")
@@ -122,8 +122,8 @@ def summarized_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSe
 def summarize_alerts(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:
     """One complaint summary per alert, each building on the product's previous one."""
     analysed = materialize(inputs.analysed(spark, tables_dir))
-    alerts = drops.detect_alerts(analysed, settings)
-    return summaries.summarize_alerts(drops.alert_window_rows(alerts, analysed), KeywordSummaryModel)
+    alerts = materialize(drops.detect_alerts(analysed, settings))
+    return summaries.summarize_alerts(drops.alert_window_texts(alerts, analysed), KeywordSummaryModel)
 
 
 def alert_frequency(spark: SparkSession, tables_dir: str, settings: DetectorSettings = DetectorSettings()) -> DataFrame:

@@ -9,7 +9,7 @@ import tempfile
 import duckdb
 import pytest
 
-from plaudit.operators import summaries
+from plaudit.operators import drops, summaries
 from plaudit.plans import detection, ingest
 from plaudit.settings import SUMMARY_FAILED
 from plaudit.sources import stores
@@ -95,6 +95,38 @@ def test_failed_summary_keeps_previous(spark):
     assert out[3] == "summary 3 after summary 1 after None"
 
 
+def test_overlapping_windows_send_each_text_once(spark):
+    class Echo:
+        """A summary model that repeats what it was given (made up for the test)."""
+
+        def __call__(self, bodies, previous):
+            return f"{','.join(bodies)} after {len(previous or '')}"
+
+    # Alert 2 is raised again on the window of alert 1, alert 3 slides on by two rows, alert 4 by more than a window.
+    starts = {"P": {1: 0, 2: 0, 3: 2, 4: 9}, "Q": {5: 3, 6: 4}}
+    first = {"P": 100, "Q": 200}
+    alerts = spark.createDataFrame(
+        [(p, seq, [first[p] + at + k for k in range(3)], [0, 0, 0]) for p in starts for seq, at in starts[p].items()],
+        "product string, alert_seq int, window_answer_ids array<long>, window_item_pos array<int>",
+    )
+    analysed = spark.createDataFrame(
+        [(first[p] + k, 0, f"{p}{k}") for p in starts for k in range(12)], "answer_id long, item_pos int, body string"
+    )
+    texts = drops.alert_window_texts(alerts, analysed)
+    sent = [r.body for r in texts.collect() if r.body is not None]
+    assert sorted(sent) == sorted({f"{p}{at + k}" for p in starts for at in starts[p].values() for k in range(3)})
+
+    earlier = spark.createDataFrame([("Q", "four"), ("R", "unused")], "product string, summary string")
+    got = {(r.product, r.alert_seq): r.summary for r in summaries.summarize_alerts(texts, Echo, earlier).collect()}
+    expected = {}
+    for p in starts:
+        previous = {"Q": "four"}.get(p, "")
+        for seq, at in starts[p].items():
+            previous = f"{','.join(f'{p}{at + k}' for k in range(3))} after {len(previous)}"
+            expected[p, seq] = previous
+    assert got == expected
+
+
 @pytest.mark.parametrize("name", ["alert_log", "alert_before_after", "drop_ranking", "alert_annotations"])
 def test_alert_reports_cover_stored_alerts(spark, sf001, name):
     n = detection.upsert_alerts(spark, sf001).count()

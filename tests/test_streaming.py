@@ -266,3 +266,16 @@ def test_ingest_spreads_a_large_partition(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert largest[0][0] < 20_000
+
+
+def test_persisted_answers_are_spread(spark, sf0001):
+    """Answers that all lie in one of many partitions, as in a large file with one row group."""
+    from plaudit.operators import scoring
+
+    answers = spark.read.parquet(f"{sf0001}/scoring_answers.parquet").coalesce(1)
+    empty = spark.createDataFrame([], answers.schema).repartition(20)
+    catalog = spark.read.parquet(f"{sf0001}/product_catalog.parquet")
+    parsed = scoring.parse_answers(answers.unionByName(empty), catalog, persisted=True).persist()
+    sizes = [r["count"] for r in parsed.groupBy(F.spark_partition_id()).count().collect()]
+    parsed.unpersist()
+    assert sum(sizes) == answers.count() and max(sizes) < sum(sizes) / 4
